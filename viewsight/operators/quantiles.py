@@ -73,25 +73,34 @@ def exact_quantiles(
         hi_v = F.lit(None) if hi >= 1 else F.col("q")[ask.index(hi)]
         k = F.when(F.col("n") > 0, F.ceil(F.lit(probs[i]) * F.col("n")))
         bound_fields += [lo_v.alias(f"lo{i}"), hi_v.alias(f"hi{i}"), k.alias(f"k{i}")]
+    # The bounds enter once, as a scalar subquery carried along as a column, so the first
+    # pass runs once however many places read it.
     bounds = stats.select(F.struct(F.col("n"), *bound_fields).alias("b")).scalar()
+    with_bounds = values.select("x", bounds.alias("b"))
 
     # Pass 2: for each quantile, values below the bracket collapse into one NULL-keyed
-    # group; values inside it are grouped by value. Values above it are dropped.
+    # group; values inside it are grouped by value. Values above it are dropped. The
+    # target position k and the size n ride along as constant grouping keys.
     entries = []
     for i in range(len(probs)):
-        lo, hi = bounds[f"lo{i}"], bounds[f"hi{i}"]
+        lo, hi = F.col(f"b.lo{i}"), F.col(f"b.hi{i}")
         below = lo.isNotNull() & (F.col("x") < lo)
         above = hi.isNotNull() & (F.col("x") > hi)
         entries.append(
             F.when(
                 ~above,
-                F.struct(F.lit(i).alias("i"), F.when(~below, F.col("x")).alias("v")),
+                F.struct(
+                    F.lit(i).alias("i"),
+                    F.when(~below, F.col("x")).alias("v"),
+                    F.col(f"b.k{i}").alias("k"),
+                    F.col("b.n").alias("n"),
+                ),
             )
         )
     bracketed = (
-        values.select(F.explode(F.array(*entries)).alias("e"))
+        with_bounds.select(F.explode(F.array(*entries)).alias("e"))
         .where(F.col("e").isNotNull())
-        .groupBy(F.col("e.i").alias("i"), F.col("e.v").alias("v"))
+        .groupBy(F.col("e.i").alias("i"), F.col("e.v").alias("v"), F.col("e.k").alias("k"), F.col("e.n").alias("n"))
         .agg(F.count("*").alias("c"))
     )
 
@@ -99,22 +108,19 @@ def exact_quantiles(
     w = Window.partitionBy("i").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    k_of_i = None
-    for i in range(len(probs)):
-        cond = F.col("i") == i
-        k_of_i = F.when(cond, bounds[f"k{i}"]) if k_of_i is None else k_of_i.when(cond, bounds[f"k{i}"])
     picked = (
         bracketed.withColumn("run", F.sum("c").over(w))
-        .where(F.col("v").isNotNull() & (F.col("run") >= k_of_i))
-        .groupBy("i")
+        .where(F.col("v").isNotNull() & (F.col("run") >= F.col("k")))
+        .groupBy("i", "n")
         .agg(F.min("v").alias("v"))
     )
     return picked.agg(
         *[
             F.max(F.when(F.col("i") == i, F.col("v"))).cast("double").alias(name)
             for i, name in enumerate(names)
-        ]
-    ).select(*names, bounds["n"].alias(count_name))
+        ],
+        F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias(count_name),
+    )
 
 
 def discrete_position(p: float, n: int) -> int:

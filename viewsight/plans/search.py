@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from viewsight.config import DEFAULT, OTHER_GENRE, AnalysisConfig
 from viewsight.functions import columns as C
+from viewsight.operators.dedupe import drop_copies
 from viewsight.functions.text import normalize_keyword
 from viewsight.operators.grouping import tied_top_items, top_item_per_group, top_k_per_group
 from viewsight.sources.readers import keyword_dictionary_at, search_logs_at
@@ -37,11 +38,11 @@ def clean_search(searches: DataFrame) -> DataFrame:
             (F.col("action") == "enter") & F.col("user_id").isNotNull() & F.col("keyword").isNotNull()
         )
         .select("event_id", "user_id", "keyword", "event_time")
-        .dropDuplicates(["event_id"])
+        .transform(drop_copies, "event_id")
     )
 
 
-def _in_periods(config: AnalysisConfig) -> F.Column:
+def in_periods(config: AnalysisConfig) -> F.Column:
     # A plain range on the timestamp as well, so the scan can skip row groups.
     start = min(p.start for p in config.periods)
     end = max(p.end for p in config.periods) + dt.timedelta(days=1)
@@ -53,7 +54,7 @@ def _in_periods(config: AnalysisConfig) -> F.Column:
 
 def search_periods(searches: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
     """Kept searches with the period of their event date; events outside both are dropped."""
-    kept = searches.where(_in_periods(config))
+    kept = searches.where(in_periods(config))
     return (
         clean_search(kept)
         .withColumn("period", C.period_of(F.to_date("event_time"), config.periods))

@@ -6,7 +6,7 @@ with the Spark plans row for row.
 
 # Shared steps: keep submitted searches once each, assign the two months, count keywords.
 SEARCH_KEPT = """
-WITH clean AS (
+WITH searches_clean AS (
   SELECT DISTINCT ON (eventID) eventID AS event_id, user_id, keyword, datetime AS event_time
   FROM search_logs
   WHERE category = 'enter' AND user_id IS NOT NULL AND keyword IS NOT NULL
@@ -15,7 +15,7 @@ WITH clean AS (
     CASE WHEN CAST(event_time AS DATE) BETWEEN DATE '2024-06-01' AND DATE '2024-06-30' THEN 'p1'
          WHEN CAST(event_time AS DATE) BETWEEN DATE '2024-07-01' AND DATE '2024-07-31' THEN 'p2'
     END AS period
-  FROM clean
+  FROM searches_clean
   WHERE CAST(event_time AS DATE) BETWEEN DATE '2024-06-01' AND DATE '2024-07-31'
 ), counts AS (
   SELECT period, user_id, keyword, CAST(COUNT(*) AS BIGINT) AS n_searches
@@ -45,6 +45,11 @@ WITH clean AS (
 ), all_genres AS (
   SELECT DISTINCT t.period, t.user_id, COALESCE(k.Category, 'Other') AS category
   FROM ties t LEFT JOIN keyword_genres k ON k.keyword = t.most_searched
+), search_profile AS (
+  SELECT user_id, most_searched_p1, most_searched_p2, category_p1, category_p2,
+    CASE WHEN c1 <> c2 THEN 'Changed' ELSE 'Unchanged' END AS behavior_change,
+    CASE WHEN c1 <> c2 THEN c1 || '>' || c2 ELSE 'Unchanged' END AS change_detail
+  FROM change
 ), period_keywords AS (
   SELECT period, keyword, CAST(COUNT(*) AS BIGINT) AS n_searches,
          CAST(COUNT(DISTINCT user_id) AS BIGINT) AS n_users
@@ -52,7 +57,7 @@ WITH clean AS (
 )
 """
 
-CLEAN_SEARCH = SEARCH_KEPT + "SELECT * FROM clean"
+CLEAN_SEARCH = SEARCH_KEPT + "SELECT * FROM searches_clean"
 
 SEARCH_PERIODS = SEARCH_KEPT + "SELECT event_id, user_id, keyword, period FROM kept"
 
@@ -85,12 +90,7 @@ SELECT user_id, category_p1, category_p2,
 FROM pairs
 """
 
-SEARCH_PROFILE = SEARCH_KEPT + """
-SELECT user_id, most_searched_p1, most_searched_p2, category_p1, category_p2,
-  CASE WHEN c1 <> c2 THEN 'Changed' ELSE 'Unchanged' END AS behavior_change,
-  CASE WHEN c1 <> c2 THEN c1 || '>' || c2 ELSE 'Unchanged' END AS change_detail
-FROM change
-"""
+SEARCH_PROFILE = SEARCH_KEPT + "SELECT * FROM search_profile"
 
 TRENDING = SEARCH_KEPT + """
 SELECT period, CAST(rank AS INTEGER) AS rank, keyword, n_searches FROM (

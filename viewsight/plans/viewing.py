@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from viewsight.config import DEFAULT, AnalysisConfig
 from viewsight.functions import columns as C
+from viewsight.operators.dedupe import drop_copies
 from viewsight.operators.grouping import top_k_global
 from viewsight.operators.quantiles import approx_quantiles, exact_quantiles
 from viewsight.sources.readers import view_logs_at
 
-MATRIX_SCHEMA_NOTE = "contract, dur_entertainment, dur_movie, dur_kids, dur_sport, dur_tv"
 
 
 # --------------------------------------------------------------------------- cleaning
@@ -28,7 +28,7 @@ MATRIX_SCHEMA_NOTE = "contract, dur_entertainment, dur_movie, dur_kids, dur_spor
 
 def classify_apps(views: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
     """Every app name seen (NULL included) with its content type and document count."""
-    docs = views.select("doc_id", "app_name").dropDuplicates(["doc_id"])
+    docs = views.select("doc_id", "app_name").transform(drop_copies, "doc_id")
     return docs.groupBy("app_name").agg(F.count("*").alias("n_records")).select(
         "app_name", C.content_type("app_name", config).alias("type"), "n_records"
     )
@@ -52,7 +52,7 @@ def clean_viewing(
             "total_duration",
             "log_date",
         )
-        .dropDuplicates(["doc_id"])
+        .transform(drop_copies, "doc_id")
     )
 
 
@@ -156,7 +156,10 @@ def band_totals(
     """
     bounds = quartile_bounds(totals.where(F.col(column).isNotNull()), column, exact, accuracy)
     q = bounds.select(F.struct("q1", "q3").alias("b")).scalar()
-    return totals.withColumn("usage_band", C.usage_band(column, q["q1"], q["q3"]))
+    with_bounds = totals.select("*", q.alias("_q"))
+    return with_bounds.withColumn(
+        "usage_band", C.usage_band(column, F.col("_q.q1"), F.col("_q.q3"))
+    ).drop("_q")
 
 
 def active_days(views: DataFrame) -> DataFrame:
@@ -185,7 +188,7 @@ def contract_activity(views: DataFrame, config: AnalysisConfig = DEFAULT) -> Dat
             F.when(valid, C.content_type("app_name", config)).alias("type"),
             F.when(valid, F.col("total_duration")).alias("total_duration"),
         )
-        .dropDuplicates(["doc_id"])
+        .transform(drop_copies, "doc_id")
     )
     daily = rows.groupBy("contract", "log_date").agg(
         *_matrix_sums(config), F.sum("total_duration").alias("total_duration")
@@ -278,7 +281,7 @@ def daily_usage_by_type(views: DataFrame, config: AnalysisConfig = DEFAULT) -> D
 
 def app_usage_summary(views: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
     """Documents, real contracts and watch time per raw app name, mapped or not."""
-    docs = views.select("doc_id", "contract", "app_name", "total_duration").dropDuplicates(["doc_id"])
+    docs = views.select("doc_id", "contract", "app_name", "total_duration").transform(drop_copies, "doc_id")
     real = F.when(C.is_real_contract("contract"), F.col("contract"))
     return docs.groupBy("app_name").agg(
         F.count("*").alias("n_records"),

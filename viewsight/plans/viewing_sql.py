@@ -83,6 +83,22 @@ WITH raw AS (
     CASE WHEN u.total_duration < b.q1 THEN 'lower'
          WHEN u.total_duration > b.q3 THEN 'upper' ELSE 'middle' END AS usage_band
   FROM lenient_usage u, lenient_bounds b
+), viewing_profile AS (
+  SELECT d.contract, b.dur_entertainment, b.dur_movie, b.dur_kids, b.dur_sport, b.dur_tv,
+    mw.type AS most_watched, t.usage_band, d.active_days, t.engagement_tier,
+    CASE WHEN b.contract IS NOT NULL THEN concat_ws(', ',
+      CASE WHEN b.dur_entertainment IS NOT NULL THEN 'G.Trí' END,
+      CASE WHEN b.dur_movie IS NOT NULL THEN 'P.Truyện' END,
+      CASE WHEN b.dur_kids IS NOT NULL THEN 'T.Nhi' END,
+      CASE WHEN b.dur_sport IS NOT NULL THEN 'T.Thao' END,
+      CASE WHEN b.dur_tv IS NOT NULL THEN 'T.Hình' END) END AS taste
+  FROM days d
+  LEFT JOIN banded b ON b.contract = d.contract
+  LEFT JOIN tiered t ON t.contract = d.contract
+  LEFT JOIN (
+    SELECT contract, type FROM usage
+    QUALIFY row_number() OVER (PARTITION BY contract ORDER BY total_duration DESC, type) = 1
+  ) mw ON mw.contract = d.contract
 )
 """
 
@@ -142,23 +158,7 @@ SELECT COALESCE(bt.contract, d.contract) AS contract, bt.type, bt.usage_band, d.
 FROM lenient_bands bt FULL OUTER JOIN days d ON bt.contract = d.contract
 """
 
-VIEWING_PROFILE = VIEW_DOCS + """
-SELECT d.contract, b.dur_entertainment, b.dur_movie, b.dur_kids, b.dur_sport, b.dur_tv,
-  mw.type AS most_watched, t.usage_band, d.active_days, t.engagement_tier,
-  CASE WHEN b.contract IS NOT NULL THEN concat_ws(', ',
-    CASE WHEN b.dur_entertainment IS NOT NULL THEN 'G.Trí' END,
-    CASE WHEN b.dur_movie IS NOT NULL THEN 'P.Truyện' END,
-    CASE WHEN b.dur_kids IS NOT NULL THEN 'T.Nhi' END,
-    CASE WHEN b.dur_sport IS NOT NULL THEN 'T.Thao' END,
-    CASE WHEN b.dur_tv IS NOT NULL THEN 'T.Hình' END) END AS taste
-FROM days d
-LEFT JOIN banded b ON b.contract = d.contract
-LEFT JOIN tiered t ON t.contract = d.contract
-LEFT JOIN (
-  SELECT contract, type FROM usage
-  QUALIFY row_number() OVER (PARTITION BY contract ORDER BY total_duration DESC, type) = 1
-) mw ON mw.contract = d.contract
-"""
+VIEWING_PROFILE = VIEW_DOCS + "SELECT * FROM viewing_profile"
 
 DAILY_USAGE_BY_TYPE = VIEW_DOCS + """
 SELECT log_date, type, CAST(SUM(total_duration) AS BIGINT) AS total_duration,
