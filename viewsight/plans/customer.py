@@ -117,7 +117,11 @@ def attach_trending(profiles: DataFrame, trend: DataFrame, config: AnalysisConfi
     """
     lists = trending_lists(trend, config)
     packed = lists.select(F.struct(*lists.columns).alias("s")).scalar()
-    return profiles.select("*", *[packed[c].alias(c) for c in lists.columns])
+    # Read the subquery once, as one column, then unpack its fields.
+    with_lists = profiles.select("*", packed.alias("_lists"))
+    return with_lists.select(
+        *profiles.columns, *[F.col(f"_lists.{c}").alias(c) for c in lists.columns]
+    )
 
 
 # --------------------------------------------------------------------------- stored tables

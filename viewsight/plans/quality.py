@@ -105,14 +105,12 @@ def late_rows_report(views: DataFrame, searches: DataFrame) -> DataFrame:
 def daily_quality_summary(views: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
     """Per viewing day: stored rows, documents, repeats and counts of each defect.
 
-    Copies of a document share its day, so folding per (day, document) first gives both
-    the stored-row count and the document-level flags in one pass.
+    Copies of a document are whole-row repeats, so grouping by the projected row folds
+    them into one document with its copy count: the stored-row count and the
+    document-level flags then come out of one hash aggregate per day.
     """
-    per_doc = views.groupBy("log_date", "doc_id").agg(
-        F.count("*").alias("copies"),
-        F.first("contract").alias("contract"),
-        F.first("app_name").alias("app_name"),
-        F.first("total_duration").alias("total_duration"),
+    per_doc = views.groupBy("log_date", "doc_id", "contract", "app_name", "total_duration").agg(
+        F.count("*").alias("copies")
     )
 
     def flag(cond: F.Column) -> F.Column:
