@@ -192,3 +192,5 @@ SELECT contract, MIN(log_date) AS first_day, MAX(log_date) AS last_day,
        CAST(COUNT(DISTINCT doc_id) AS BIGINT) AS n_records
 FROM raw WHERE contract IS NOT NULL AND contract <> '0' GROUP BY contract
 """
+
+VIEWING_PROFILE_BY_MONTH = VIEW_DOCS + "SELECT *, '2024-04' AS month FROM viewing_profile"
