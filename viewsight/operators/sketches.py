@@ -1,0 +1,88 @@
+"""Frequent items with bounded memory (Misra-Gries summaries, mergeable across partitions).
+
+Each task keeps at most ``capacity`` counters per group while it streams its rows. An item
+whose count within a partition exceeds ``rows / (capacity + 1)`` is guaranteed to keep a
+counter there, so any item holding at least a share ``s > 1 / (capacity + 1)`` of a group's
+rows survives in at least one partition's summary. The union of the summaries is therefore
+a candidate set of bounded size containing every heavy item; one more pass counts the
+candidates exactly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
+    """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count from
+    every counter and drop those that reach zero (the Misra-Gries merge step)."""
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def misra_gries_candidates(
+    df: DataFrame, group: str, item: str, capacity: int
+) -> DataFrame:
+    """Per partition and group value, the items that keep a Misra-Gries counter.
+
+    Returns (group, item) rows; at most ``capacity`` per group per partition.
+    """
+    group_type = df.schema[group].dataType
+    item_type = df.schema[item].dataType
+    schema = T.StructType([T.StructField(group, group_type), T.StructField(item, item_type)])
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries: dict = {}
+        for batch in batches:
+            for g, part in batch.groupby(group, dropna=False, sort=False):
+                counts = part[item].value_counts(dropna=False)
+                current = summaries.get(g)
+                merged = counts if current is None else current.add(counts, fill_value=0)
+                summaries[g] = _shrink(merged, capacity)
+        for g, counts in summaries.items():
+            yield pd.DataFrame({group: [g] * len(counts), item: list(counts.index)})
+
+    return df.select(group, item).mapInPandas(summarise, schema)
+
+
+def heavy_hitters(
+    df: DataFrame,
+    group: str,
+    item: str,
+    min_share: float,
+    capacity: int = 1000,
+    count_name: str = "n",
+) -> DataFrame:
+    """Items holding at least ``min_share`` of their group's rows, with exact counts.
+
+    Needs ``capacity + 1 > 1 / min_share``. Memory per task is bounded by ``capacity``
+    counters per group; the candidate set by ``capacity`` per group per partition.
+    """
+    if (capacity + 1) * min_share <= 1:
+        raise ValueError("capacity too small for the requested share")
+    candidates = misra_gries_candidates(df, group, item, capacity).distinct()
+    counted = (
+        df.select(group, item)
+        .join(candidates, [group, item], "left_semi")
+        .groupBy(group, item)
+        .agg(F.count("*").alias(count_name))
+    )
+    totals = df.groupBy(group).agg(F.count("*").alias("_rows"))
+    return (
+        counted.join(totals, group)
+        .where(F.col(count_name) >= F.lit(min_share) * F.col("_rows"))
+        .drop("_rows")
+    )
+
+
+def frequent_items_bound(capacity: int) -> float:
+    """Smallest share of a group's rows an item must hold to be sure of being found."""
+    return 1.0 / (capacity + 1)
