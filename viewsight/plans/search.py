@@ -214,7 +214,7 @@ def search_profile(kept: DataFrame, dictionary: DataFrame, config: AnalysisConfi
 # --------------------------------------------------------------------------- trending
 
 
-def _ranked_top(counts: DataFrame, measure: str, k: int) -> DataFrame:
+def ranked_top(counts: DataFrame, measure: str, k: int) -> DataFrame:
     return top_k_per_group(
         counts, ["period"], [F.col(measure).desc(), F.col("keyword").asc()], k
     ).select("period", F.col("rank").cast("int").alias("rank"), "keyword", measure)
@@ -224,13 +224,13 @@ def trending(kept: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
     """The k most searched keywords of each period, counting events; ties to the smaller
     keyword."""
     counts = kept.groupBy("period", "keyword").agg(F.count("*").alias("n_searches"))
-    return _ranked_top(counts, "n_searches", config.top_k)
+    return ranked_top(counts, "n_searches", config.top_k)
 
 
 def trending_distinct_users(kept: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
     """The k keywords searched by the most different users in each period."""
     counts = kept.groupBy("period", "keyword").agg(F.count_distinct("user_id").alias("n_users"))
-    return _ranked_top(counts, "n_users", config.top_k)
+    return ranked_top(counts, "n_users", config.top_k)
 
 
 def normalized_keyword_counts(kept: DataFrame) -> DataFrame:
@@ -250,7 +250,7 @@ def normalized_keyword_counts(kept: DataFrame) -> DataFrame:
 
 def normalized_trending(kept: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
     """Trending after folding away case, spacing and Unicode composition differences."""
-    return _ranked_top(normalized_keyword_counts(kept), "n_searches", config.top_k)
+    return ranked_top(normalized_keyword_counts(kept), "n_searches", config.top_k)
 
 
 def trending_movers(kept: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
@@ -265,7 +265,7 @@ def trending_movers(kept: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFr
     k = config.top_k
     counts = kept.groupBy("period", "keyword").agg(F.count("*").alias("n"))
     first = counts.where(F.col("period") == p1).select("keyword", F.col("n").alias("n_p1"))
-    top2 = _ranked_top(
+    top2 = ranked_top(
         counts.where(F.col("period") == p2).withColumnRenamed("n", "n_p2"), "n_p2", k
     ).select(F.col("rank").alias("rank_p2"), "keyword", "n_p2")
     # At most k rows, so broadcasting them is safe whatever the data volume.

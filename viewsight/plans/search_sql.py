@@ -166,3 +166,8 @@ SELECT keyword, list_sort(list(DISTINCT Category) FILTER (WHERE Category IS NOT
 FROM keyword_genres GROUP BY keyword
 HAVING COUNT(DISTINCT Category) >= 2
 """
+
+HOURLY_KEYWORD_COUNTS = SEARCH_KEPT + """
+SELECT date_trunc('hour', event_time) AS window_start, keyword, CAST(COUNT(*) AS BIGINT) AS n_searches
+FROM searches_clean GROUP BY 1, 2
+"""

@@ -171,28 +171,32 @@ def active_days(views: DataFrame) -> DataFrame:
     )
 
 
-def contract_activity(views: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
-    """Per real contract in one pass: matrix sums over valid records, their total and the
-    active days over all records.
-
-    Records are de-duplicated by document id, then folded per (contract, day) and again
-    per contract, so both aggregates are combined before their shuffles.
-    """
+def activity_rows(
+    views: DataFrame, config: AnalysisConfig = DEFAULT, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Records of real contracts, with type and duration kept only where the record is
+    valid, so one table feeds both usage sums and active days. ``keep`` names further
+    columns to carry along."""
     valid = C.is_valid_viewing("contract", "app_name", "total_duration", config)
-    rows = (
-        views.where(C.is_real_contract("contract"))
-        .select(
-            "doc_id",
-            "contract",
-            "log_date",
-            F.when(valid, C.content_type("app_name", config)).alias("type"),
-            F.when(valid, F.col("total_duration")).alias("total_duration"),
-        )
-        .transform(drop_copies, "doc_id")
+    return views.where(C.is_real_contract("contract")).select(
+        "doc_id",
+        "contract",
+        "log_date",
+        *keep,
+        F.when(valid, C.content_type("app_name", config)).alias("type"),
+        F.when(valid, F.col("total_duration")).alias("total_duration"),
     )
-    daily = rows.groupBy("contract", "log_date").agg(
+
+
+def daily_activity(rows: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Per (contract, day): watch time of each type and in total over valid records."""
+    return rows.groupBy("contract", "log_date").agg(
         *_matrix_sums(config), F.sum("total_duration").alias("total_duration")
     )
+
+
+def fold_daily_activity(daily: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Per contract: summed matrix columns and total, and the number of active days."""
     return daily.groupBy("contract").agg(
         *[F.sum(c).alias(c) for c in config.matrix_columns],
         F.sum("total_duration").alias("total_duration"),
@@ -200,6 +204,17 @@ def contract_activity(views: DataFrame, config: AnalysisConfig = DEFAULT) -> Dat
     )
 
 
+def contract_activity(views: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Per real contract in one pass: matrix sums over valid records, their total and the
+    active days over all records.
+
+    Records are de-duplicated by document id, then folded per (contract, day) and again
+    per contract, so both aggregates are combined before their shuffles.
+    """
+    rows = activity_rows(views, config).transform(drop_copies, "doc_id")
+    return fold_daily_activity(daily_activity(rows, config), config)
+
+
 def engagement_tier(views: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
     """Band, active days and engagement tier of every contract with activity."""
     base = band_totals(contract_activity(views, config))
@@ -210,14 +225,9 @@ def engagement_tier(views: DataFrame, config: AnalysisConfig = DEFAULT) -> DataF
     ).withColumn("engagement_tier", C.engagement_tier("usage_band", "active_days", config.tiers))
 
 
-def viewing_profile(views: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
-    """One row per real contract: watch time per type, favourite type, usage band, active
-    days, engagement tier and taste.
-
-    All features come from one per-contract aggregate. A contract with activity but no
-    valid record has only ``active_days``.
-    """
-    base = band_totals(contract_activity(views, config))
+def profile_from_activity(activity: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """The viewing profile from per-contract activity (see ``contract_activity``)."""
+    base = band_totals(activity)
     has_usage = F.col("total_duration").isNotNull()
     band = F.when(has_usage, F.col("usage_band"))
     return base.select(
@@ -231,6 +241,16 @@ def viewing_profile(views: DataFrame, config: AnalysisConfig = DEFAULT) -> DataF
     )
 
 
+def viewing_profile(views: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """One row per real contract: watch time per type, favourite type, usage band, active
+    days, engagement tier and taste.
+
+    All features come from one per-contract aggregate. A contract with activity but no
+    valid record has only ``active_days``.
+    """
+    return profile_from_activity(contract_activity(views, config), config)
+
+
 def band_tier_crosstab(views: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
     """Number of contracts in each (usage band, engagement tier) combination."""
     return (
