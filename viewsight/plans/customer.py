@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from viewsight.config import DEFAULT, AnalysisConfig
 from viewsight.functions.columns import micros_since_epoch
+from viewsight.operators.graph import contract_user_components
 from viewsight.plans import search as search_plans
 from viewsight.plans import viewing as viewing_plans
 from viewsight.sources.readers import (
@@ -68,6 +69,18 @@ def identity_links(links: DataFrame) -> DataFrame:
     )
 
 
+def identity_components(links: DataFrame) -> DataFrame:
+    """Households: contracts and users joined by any link ever made, each labelled with
+    the smallest contract of its connected component."""
+    edges = links.where(F.col("contract").isNotNull()).select("contract", "user_id")
+    contracts, users = contract_user_components(edges)
+    return contracts.select(
+        F.lit("contract").alias("node_kind"), F.col("contract").alias("node"), "component_id"
+    ).unionByName(
+        users.select(F.lit("user").alias("node_kind"), F.col("user_id").alias("node"), "component_id")
+    )
+
+
 def customer_360(viewing: DataFrame, searching: DataFrame, links: DataFrame) -> DataFrame:
     """Join viewing profiles (one row per contract) and search profiles (one per user)
     through the users' current links.
@@ -140,6 +153,10 @@ def identity_links_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_links(contract_users_at(spark, data_dir))
 
 
+def identity_components_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity_components(contract_users_at(spark, data_dir))
+
+
 def customer_360_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_360(*_profiles_at(spark, data_dir))
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from viewsight.config import DEFAULT, OTHER_GENRE, AnalysisConfig
 from viewsight.functions import columns as C
 from viewsight.operators.dedupe import drop_copies
-from viewsight.functions.text import normalize_keyword
+from viewsight.functions.text import fold_keyword, normalize_keyword
+from viewsight.operators.fuzzy import nearest_within
 from viewsight.operators.grouping import tied_top_items, top_item_per_group, top_k_per_group
 from viewsight.sources.readers import keyword_dictionary_at, search_logs_at
 
@@ -370,6 +371,57 @@ def dictionary_conflicts(dictionary: DataFrame) -> DataFrame:
     return per_key.where(F.size("categories") >= 2)
 
 
+def normalized_search_category(kept: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each user's favourite normalised keyword per period and its genre, matching
+    dictionary keys after the same normalisation.
+
+    Keywords are counted by their raw text first, so the normaliser sees each distinct
+    (period, user, keyword) once.
+    """
+    raw = keyword_counts(kept)
+    counts = (
+        raw.withColumn("keyword", normalize_keyword("keyword"))
+        .where(F.col("keyword") != "")
+        .groupBy("period", "user_id", "keyword")
+        .agg(F.sum("n_searches").alias("n_searches"))
+    )
+    fav = top_item_per_group(counts, ["period", "user_id"], "n_searches", "keyword", "most_searched")
+    genres = dictionary_genre(dictionary.withColumn("keyword", normalize_keyword("keyword")))
+    return lookup_genre(fav, "most_searched", genres, "category").select(
+        "period", "user_id", "most_searched", "category"
+    )
+
+
+def fuzzy_keyword_match(kept: DataFrame, dictionary: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Searched keywords the dictionary misses, matched to the nearest dictionary key.
+
+    Both sides are normalised; keywords equal to a key are already known and left out.
+    Distances are counted between accent-folded forms, so unaccented spellings and typos
+    find their title. Ties go to the smallest key.
+    """
+    searched = (
+        kept.select("keyword").distinct()
+        .select(normalize_keyword("keyword").alias("keyword"))
+        .where(F.col("keyword") != "")
+        .distinct()
+    )
+    keys = dictionary_genre(
+        dictionary.withColumn("keyword", normalize_keyword("keyword")).where(F.col("keyword") != "")
+    )
+    unknown = searched.join(keys, "keyword", "left_anti")
+    matches = nearest_within(
+        unknown.select(F.col("keyword").alias("query"), fold_keyword("keyword").alias("query_form")),
+        keys.select(F.col("keyword").alias("key"), fold_keyword("keyword").alias("key_form")),
+        max_distance,
+    )
+    return matches.join(keys.withColumnRenamed("keyword", "key"), "key").select(
+        F.col("query").alias("keyword"),
+        F.col("key").alias("matched_keyword"),
+        "distance",
+        "category",
+    )
+
+
 # --------------------------------------------------------------------------- stored tables
 
 
@@ -453,5 +505,13 @@ def unmapped_keywords_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmapped_keywords(_kept_at(spark, data_dir), keyword_dictionary_at(spark, data_dir))
 
 
+def normalized_search_category_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalized_search_category(_kept_at(spark, data_dir), keyword_dictionary_at(spark, data_dir))
+
+
+def fuzzy_keyword_match_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fuzzy_keyword_match(_kept_at(spark, data_dir), keyword_dictionary_at(spark, data_dir))
+
+
 def dictionary_conflicts_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary_conflicts(keyword_dictionary_at(spark, data_dir))
