@@ -7,12 +7,18 @@ number of distinct keywords, not with the number of events.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# The functions below run in Python workers. Shipping this module's code with the tasks
+# means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normalize_one(text: str | None) -> str | None:
     """NFC, full lower-casing, outer white space removed, inner runs collapsed to one space."""

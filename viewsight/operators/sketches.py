@@ -10,13 +10,19 @@ candidates exactly.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The summaries are built in Python workers. Shipping this module's code with the tasks
+# means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
     """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count from
