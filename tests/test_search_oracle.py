@@ -23,6 +23,8 @@ CASES = [
     (Q.trending_movers_at, S.TRENDING_MOVERS),
     (Q.genre_transition_matrix_at, S.GENRE_TRANSITION_MATRIX),
     (Q.genre_share_by_period_at, S.GENRE_SHARE_BY_PERIOD),
+    (Q.genre_trending_at, S.GENRE_TRENDING),
+    (Q.platform_search_share_at, S.PLATFORM_SEARCH_SHARE),
     (Q.user_keyword_diversity_at, S.USER_KEYWORD_DIVERSITY),
     (Q.period_presence_at, S.PERIOD_PRESENCE),
     (Q.keyword_transition_counts_at, S.KEYWORD_TRANSITION_COUNTS),

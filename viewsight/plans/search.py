@@ -29,16 +29,17 @@ from viewsight.sources.readers import keyword_dictionary_at, search_logs_at
 # --------------------------------------------------------------------------- cleaning
 
 
-def clean_search(searches: DataFrame) -> DataFrame:
+def clean_search(searches: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Submitted searches ('enter', exact) with a user and a keyword, each event once.
 
-    Text is kept as typed; the empty string is a keyword.
+    Text is kept as typed; the empty string is a keyword. ``extra`` names further event
+    columns to keep.
     """
     return (
         searches.where(
             (F.col("action") == "enter") & F.col("user_id").isNotNull() & F.col("keyword").isNotNull()
         )
-        .select("event_id", "user_id", "keyword", "event_time")
+        .select("event_id", "user_id", "keyword", "event_time", *extra)
         .transform(drop_copies, "event_id")
     )
 
@@ -53,14 +54,17 @@ def in_periods(config: AnalysisConfig) -> F.Column:
     )
 
 
-def search_periods(searches: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
-    """Kept searches with the period of their event date; events outside both are dropped."""
+def search_periods(
+    searches: DataFrame, config: AnalysisConfig = DEFAULT, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Kept searches with the period of their event date; events outside both are dropped.
+    ``extra`` names further event columns to keep."""
     kept = searches.where(in_periods(config))
     return (
-        clean_search(kept)
+        clean_search(kept, extra)
         .withColumn("period", C.period_of(F.to_date("event_time"), config.periods))
         .where(F.col("period").isNotNull())
-        .select("event_id", "user_id", "keyword", "period")
+        .select("event_id", "user_id", "keyword", "period", *extra)
     )
 
 
@@ -322,6 +326,41 @@ def genre_share_by_period(kept: DataFrame, dictionary: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n_users") / total)
 
 
+def genre_trending(kept: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Searches per genre and period, ranked, with the genre's share of the period's
+    searches. A keyword the dictionary does not know counts as 'Other'.
+
+    Searches are counted per (period, keyword) first, so the dictionary lookup sees each
+    searched keyword of a period once, however many events it has.
+    """
+    counts = kept.groupBy("period", "keyword").agg(F.count("*").alias("n"))
+    genres = lookup_genre(counts, "keyword", dictionary_genre(dictionary), "category")
+    per_genre = genres.groupBy("period", "category").agg(F.sum("n").alias("n_searches"))
+    # One row per (period, genre): a handful of rows, so the period windows are cheap.
+    by_period = Window.partitionBy("period")
+    order = by_period.orderBy(F.col("n_searches").desc(), F.col("category").asc())
+    return per_genre.select(
+        "period",
+        F.row_number().over(order).cast("int").alias("rank"),
+        "category",
+        F.col("n_searches").cast("bigint").alias("n_searches"),
+        (F.col("n_searches") / F.sum("n_searches").over(by_period)).alias("share"),
+    )
+
+
+def platform_search_share(searches: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Kept searches and distinct searching users per device family and period, with the
+    family's share of the period's searches. A missing platform is its own group."""
+    kept = search_periods(searches, config, extra=("platform",))
+    per_platform = kept.groupBy("period", "platform").agg(
+        F.count("*").alias("n_searches"), F.count_distinct("user_id").alias("n_users")
+    )
+    total = F.sum("n_searches").over(Window.partitionBy("period"))
+    return per_platform.select(
+        "period", "platform", "n_searches", "n_users", (F.col("n_searches") / total).alias("share")
+    )
+
+
 def user_keyword_diversity(kept: DataFrame) -> DataFrame:
     """Searches and distinct keywords of each user per period."""
     return kept.groupBy("period", "user_id").agg(
@@ -489,6 +528,14 @@ def genre_share_by_period_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_share_by_period(_kept_at(spark, data_dir), keyword_dictionary_at(spark, data_dir))
 
 
+def genre_trending_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genre_trending(_kept_at(spark, data_dir), keyword_dictionary_at(spark, data_dir))
+
+
+def platform_search_share_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return platform_search_share(search_logs_at(spark, data_dir))
+
+
 def user_keyword_diversity_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_keyword_diversity(_kept_at(spark, data_dir))
 

@@ -132,6 +132,33 @@ SELECT period, category, CAST(COUNT(*) AS BIGINT) AS n_users,
 FROM fav_genre GROUP BY period, category
 """
 
+GENRE_TRENDING = SEARCH_KEPT + """
+SELECT period,
+  CAST(row_number() OVER (PARTITION BY period ORDER BY n_searches DESC, category) AS INTEGER) AS rank,
+  category, n_searches, n_searches / SUM(n_searches) OVER (PARTITION BY period) AS share
+FROM (
+  SELECT k.period, COALESCE(g.category, 'Other') AS category, CAST(COUNT(*) AS BIGINT) AS n_searches
+  FROM kept k LEFT JOIN genre g ON g.keyword = k.keyword
+  GROUP BY k.period, COALESCE(g.category, 'Other')
+)
+"""
+
+PLATFORM_SEARCH_SHARE = """
+WITH events AS (
+  SELECT DISTINCT ON (eventID) user_id, platform, CAST(datetime AS DATE) AS day
+  FROM search_logs
+  WHERE category = 'enter' AND user_id IS NOT NULL AND keyword IS NOT NULL
+    AND CAST(datetime AS DATE) BETWEEN DATE '2024-06-01' AND DATE '2024-07-31'
+), periods AS (
+  SELECT CASE WHEN day <= DATE '2024-06-30' THEN 'p1' ELSE 'p2' END AS period, user_id, platform
+  FROM events
+)
+SELECT period, platform, CAST(COUNT(*) AS BIGINT) AS n_searches,
+  CAST(COUNT(DISTINCT user_id) AS BIGINT) AS n_users,
+  COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY period) AS share
+FROM periods GROUP BY period, platform
+"""
+
 USER_KEYWORD_DIVERSITY = SEARCH_KEPT + """
 SELECT period, user_id, CAST(COUNT(*) AS BIGINT) AS n_searches,
        CAST(COUNT(DISTINCT keyword) AS BIGINT) AS n_keywords
