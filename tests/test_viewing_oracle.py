@@ -13,6 +13,7 @@ CASES = [
     (V.clean_viewing_at, S.CLEAN_VIEWING),
     (V.clean_viewing_lenient_at, S.CLEAN_VIEWING_LENIENT),
     (V.usage_by_type_at, S.USAGE_BY_TYPE),
+    (V.fading_contracts_at, S.FADING_CONTRACTS),
     (V.most_watched_at, S.MOST_WATCHED),
     (V.most_watched_ties_at, S.MOST_WATCHED_TIES),
     (V.usage_matrix_at, S.USAGE_MATRIX),

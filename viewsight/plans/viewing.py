@@ -11,6 +11,8 @@ contract holding a third of the records does not pile up in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -324,6 +326,38 @@ def top_contracts_by_usage(views: DataFrame, config: AnalysisConfig = DEFAULT, k
     ).select(F.col("rank").cast("int").alias("rank"), "contract", "total_duration")
 
 
+def fading_contracts(
+    views: DataFrame, config: AnalysisConfig = DEFAULT, first_half_days: int = 15
+) -> DataFrame:
+    """Contracts seen in the first ``first_half_days`` days of the viewing month and not
+    after them: a list for retention follow-up.
+
+    Each carries its days seen, its last day, its valid watch time in the month and its
+    usage band among all contracts of the month (NULL without valid watch time). Records
+    are folded per (contract, day) and then per contract, both combined map-side.
+    """
+    month = config.viewing_month
+    cut = month.start + dt.timedelta(days=first_half_days - 1)
+    in_month = views.where(F.col("log_date").between(F.lit(month.start), F.lit(month.end)))
+    rows = activity_rows(in_month, config).transform(drop_copies, "doc_id")
+    daily = rows.groupBy("contract", "log_date").agg(F.sum("total_duration").alias("total_duration"))
+    early = F.col("log_date") <= F.lit(cut)
+    per_contract = daily.groupBy("contract").agg(
+        F.count(F.when(early, 1)).cast("int").alias("days_first_half"),
+        F.count(F.when(~early, 1)).cast("int").alias("days_second_half"),
+        F.max("log_date").alias("last_day"),
+        F.sum("total_duration").alias("total_duration"),
+    )
+    banded = band_totals(per_contract)
+    return banded.where((F.col("days_first_half") > 0) & (F.col("days_second_half") == 0)).select(
+        "contract",
+        "days_first_half",
+        "last_day",
+        "total_duration",
+        F.when(F.col("total_duration").isNotNull(), F.col("usage_band")).alias("usage_band"),
+    )
+
+
 def contract_first_last_seen(views: DataFrame) -> DataFrame:
     """First and last viewing day and document count of every real contract."""
     return (
@@ -416,5 +450,9 @@ def band_tier_crosstab_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_tier_crosstab(view_logs_at(spark, data_dir))
 
 
+def fading_contracts_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fading_contracts(view_logs_at(spark, data_dir))
+
+
 def contract_first_last_seen_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract_first_last_seen(view_logs_at(spark, data_dir))

@@ -194,3 +194,33 @@ FROM raw WHERE contract IS NOT NULL AND contract <> '0' GROUP BY contract
 """
 
 VIEWING_PROFILE_BY_MONTH = VIEW_DOCS + "SELECT *, '2024-04' AS month FROM viewing_profile"
+
+FADING_CONTRACTS = VIEW_DOCS + """, month_days AS (
+  SELECT contract,
+    CAST(COUNT(DISTINCT log_date) FILTER (WHERE log_date <= DATE '2024-04-15') AS INTEGER)
+      AS days_first_half,
+    CAST(COUNT(DISTINCT log_date) FILTER (WHERE log_date > DATE '2024-04-15') AS INTEGER)
+      AS days_second_half,
+    MAX(log_date) AS last_day,
+    CAST(SUM(total_duration) FILTER (WHERE type <> 'Error' AND total_duration >= 0) AS BIGINT)
+      AS total_duration
+  FROM typed
+  WHERE log_date BETWEEN DATE '2024-04-01' AND DATE '2024-04-30'
+    AND contract IS NOT NULL AND contract <> '0'
+  GROUP BY contract
+), month_ranked AS (
+  SELECT total_duration, row_number() OVER (ORDER BY total_duration) AS pos,
+         count(*) OVER () AS n
+  FROM month_days WHERE total_duration IS NOT NULL
+), month_bounds AS (
+  SELECT MAX(total_duration) FILTER (WHERE pos = ceil(0.25 * n)) AS q1,
+         MAX(total_duration) FILTER (WHERE pos = ceil(0.75 * n)) AS q3
+  FROM month_ranked
+)
+SELECT d.contract, d.days_first_half, d.last_day, d.total_duration,
+  CASE WHEN d.total_duration IS NULL THEN NULL
+       WHEN d.total_duration < b.q1 THEN 'lower'
+       WHEN d.total_duration > b.q3 THEN 'upper' ELSE 'middle' END AS usage_band
+FROM month_days d, month_bounds b
+WHERE d.days_first_half > 0 AND d.days_second_half = 0
+"""
