@@ -106,13 +106,22 @@ def daily_viewing_refresh(
     table_path: str,
     checkpoint: str,
     config: AnalysisConfig = DEFAULT,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Fold every daily file landed since the last run into the usage table, then stop.
 
-    Run it after each day's file lands (or after a pause, to catch up): files already
-    folded are skipped, each file is one micro-batch, and a stop at any point resumes
-    from the last committed file without counting a record twice.
+    Run it after each day's files land (or after a pause, to catch up): files already
+    folded are skipped, and a stop at any point resumes from the last committed batch
+    without counting a record twice. All pending files are folded in one micro-batch, so
+    the usage table is rewritten once per run however many files a day brings;
+    ``max_files_per_trigger`` caps the size of each batch for a long catch-up.
     """
     return usage_by_type_stream(
-        spark, landing, table_path, checkpoint, config, max_files_per_trigger=1, available_now=True
+        spark,
+        landing,
+        table_path,
+        checkpoint,
+        config,
+        max_files_per_trigger=max_files_per_trigger,
+        available_now=True,
     )
