@@ -22,6 +22,7 @@ from viewsight.sources.readers import (
     keyword_dictionary_at,
     search_logs_at,
     view_logs_at,
+    zoned_timestamps,
 )
 
 VIEWING_COLUMNS = (
@@ -150,7 +151,7 @@ def _profiles_at(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def identity_links_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identity_links(contract_users_at(spark, data_dir))
+    return zoned_timestamps(identity_links(contract_users_at(spark, data_dir)))
 
 
 def identity_components_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from viewsight.sources.readers import (
     read_view_logs,
     read_view_logs_json,
     table_path,
+    zoned_timestamps,
 )
 from viewsight.sources.warehouse import (
     FolderWarehouse,
@@ -246,7 +247,8 @@ def warehouse_upsert_profiles_at(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def dedupe_view_logs_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_dedupe_job(spark, Inputs.in_folder(data_dir), _out(spark, "view_logs_deduplicated"))
+    stored = run_dedupe_job(spark, Inputs.in_folder(data_dir), _out(spark, "view_logs_deduplicated"))
+    return zoned_timestamps(stored)
 
 
 def quarantine_view_rows_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,4 +258,5 @@ def quarantine_view_rows_job_at(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def quarantine_search_rows_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_search_quarantine_job(spark, Inputs.in_folder(data_dir), _out(spark, "search_quarantine"))
+    stored = run_search_quarantine_job(spark, Inputs.in_folder(data_dir), _out(spark, "search_quarantine"))
+    return zoned_timestamps(stored)

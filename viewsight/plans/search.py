@@ -24,7 +24,7 @@ from viewsight.operators.dedupe import drop_copies
 from viewsight.functions.text import fold_keyword, normalize_keyword
 from viewsight.operators.fuzzy import nearest_within
 from viewsight.operators.grouping import tied_top_items, top_item_per_group, top_k_per_group
-from viewsight.sources.readers import keyword_dictionary_at, search_logs_at
+from viewsight.sources.readers import keyword_dictionary_at, search_logs_at, zoned_timestamps
 
 # --------------------------------------------------------------------------- cleaning
 
@@ -469,7 +469,7 @@ def _kept_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_search_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_search(search_logs_at(spark, data_dir))
+    return zoned_timestamps(clean_search(search_logs_at(spark, data_dir)))
 
 
 def search_periods_at(spark: SparkSession, data_dir: str) -> DataFrame:

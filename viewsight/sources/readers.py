@@ -156,6 +156,24 @@ def read_contract_users(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def zoned_timestamps(df: DataFrame) -> DataFrame:
+    """The same rows with every time-zone-free timestamp column cast to TIMESTAMP.
+
+    The feeds store wall-clock times without a zone and the jobs compute on them as such,
+    so date ranges reach the Parquet scan as plain comparisons. Tables handed on to other
+    tools carry Spark's TIMESTAMP type instead. The wall-clock value is read in the session
+    time zone, so in a UTC session it is unchanged.
+    """
+    return df.select(
+        *[
+            F.col(f.name).cast("timestamp").alias(f.name)
+            if isinstance(f.dataType, T.TimestampNTZType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def view_logs_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_view_logs(spark, table_path(data_dir, "view_logs"))
 
@@ -170,3 +188,13 @@ def keyword_dictionary_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_users_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_contract_users(spark, table_path(data_dir, "contract_users"))
+
+
+def view_logs_table_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flattened viewing records as a table for other tools (zoned timestamps)."""
+    return zoned_timestamps(view_logs_at(spark, data_dir))
+
+
+def search_logs_table_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The renamed search events as a table for other tools (zoned timestamps)."""
+    return zoned_timestamps(search_logs_at(spark, data_dir))
