@@ -88,23 +88,29 @@ def customer_360(viewing: DataFrame, searching: DataFrame, links: DataFrame) ->
 
     One row per linked pair whose contract and user both have a profile, plus one row per
     remaining contract (user NULL) and per remaining user (contract NULL).
+
+    A single full outer join on a two-part key. A linked user carries (contract, false);
+    a user without a link carries (user_id, true), which no contract row (always false)
+    can equal, so such users come through unmatched yet stay spread over all tasks by
+    their id instead of meeting on one NULL key. The search profile and the links thus
+    enter the plan once, with no union of separately computed branches.
     """
     current = identity_links(links).select("user_id", F.col("contract").alias("_link"))
-    users = searching.join(current, "user_id", "left")
-    linked = users.where(F.col("_link").isNotNull())
-    unlinked = users.where(F.col("_link").isNull())
-
-    v = viewing.select(F.col("contract").alias("_vc"), *VIEWING_COLUMNS)
-    matched = v.join(linked, F.col("_vc") == F.col("_link"), "full").select(
-        F.col("_vc").alias("contract"), "user_id", *VIEWING_COLUMNS, *SEARCH_COLUMNS
+    users = searching.join(current, "user_id", "left").select(
+        "*",
+        F.coalesce(F.col("_link").cast("string"), F.col("user_id").cast("string")).alias("_uk"),
+        F.col("_link").isNull().alias("_unlinked"),
     )
-    alone = unlinked.select(
-        F.lit(None).cast("string").alias("contract"),
-        "user_id",
-        *[F.lit(None).cast(viewing.schema[c].dataType).alias(c) for c in VIEWING_COLUMNS],
-        *SEARCH_COLUMNS,
+    v = viewing.select(
+        F.col("contract").alias("_vc"),
+        F.col("contract").cast("string").alias("_vk"),
+        F.lit(False).alias("_vflag"),
+        *VIEWING_COLUMNS,
+    )
+    on = (F.col("_vk") == F.col("_uk")) & (F.col("_vflag") == F.col("_unlinked"))
+    return v.join(users, on, "full").select(
+        F.col("_vc").alias("contract"), "user_id", *VIEWING_COLUMNS, *SEARCH_COLUMNS
     )
-    return matched.unionByName(alone)
 
 
 def trending_lists(trend: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
