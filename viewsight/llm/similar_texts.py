@@ -26,11 +26,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from viewsight.llm.arrays import Texts, fold, mix, text_blocks, windows_of, words_of
+from viewsight.llm.bit_filter import may_be_in
 from viewsight.llm.components import components
 from viewsight.llm.stored import stored
 
@@ -45,8 +46,6 @@ LOCAL_FREQUENT = 5
 SMALL_BLOCK = 4
 LEAF = 32
 CELL_ROWS = 4096
-#: Bits of the filter for the texts to verify.
-FILTER_BITS = 1 << 25
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -239,32 +238,11 @@ def overlap_reaches(size: int, percent: int):
     return F.arrow_udf(run, BooleanType())
 
 
-def filter_by_bits(ids: DataFrame) -> Column:
-    """A test on ``doc_id`` that passes all ids of a table and few others.
-
-    The filter has a fixed number of bits however many ids there are; a join drops what it
-    lets through in excess.
-    """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    one = F.expr("shiftleft(1L, cast(bit % 32 as int))")
-    words = ids.select(bit.alias("bit")).groupBy(F.expr("bit div 32").alias("word")).agg(F.bit_or(one).alias("bits"))
-    found = words.toPandas()
-    bits = np.zeros(FILTER_BITS // 32, np.uint32)
-    bits[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
-    known = ids.sparkSession.sparkContext.broadcast(bits)
-
-    def run(place: pa.Array) -> pa.Array:
-        place = place.to_numpy(zero_copy_only=False)
-        return pa.array((known.value[place // 32] >> (place % 32).astype(np.uint32)) & np.uint32(1) == 1)
-
-    return F.arrow_udf(run, BooleanType())(bit)
-
-
 def verified_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of nodes that link, judged on whole texts."""
     used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = stored(nodes.select("node", "doc_id").join(used, "node"), "wanted")
-    texts = stored(docs.where(filter_by_bits(wanted)).join(wanted, "doc_id").select("node", "text"), "texts")
+    texts = stored(docs.where(may_be_in(wanted, "doc_id")).join(wanted, "doc_id").select("node", "text"), "texts")
     a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(a, "a").join(b, "b").where(overlap_reaches(size, percent)("a", "text_a", "b", "text_b")).select("a", "b")
