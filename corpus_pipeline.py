@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewsight.llm.benchmark_leaks import without_leaks
 from viewsight.llm.mixing import mixed_documents
-from viewsight.llm.quality import keep_good
+from viewsight.llm.quality_rules import keep_good
 from viewsight.llm.similar_texts import keep_one_of_each
 from viewsight.llm.stored import stored
 from viewsight.llm.token_files import token_stream, tokenizer_json

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from viewsight.llm import quality
+from viewsight.llm import quality_rules as quality
 
 WORD = r"[^\x20\x09-\x0D]+"
 PROSE = " ".join(f"word{i}" for i in range(60))
