@@ -28,8 +28,8 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     filled[: len(values)] = values
     laid[:, :BLOCK] = filled.reshape(-1, BLOCK)
     laid = laid.ravel()
-    fits = np.searchsorted(np.uint64(1) << np.unique(BITS[1:]).astype(np.uint64), laid, "right")
-    width = np.append(np.unique(BITS[1:]), 64)[fits].astype(np.uint8)
+    # Bits of each value. Rounding may add one to values of over 53 bits, which is harmless.
+    width = np.frexp(laid.astype(np.float64))[1].astype(np.uint8)
 
     widest = {1: width}  # of the next 1, 2, 4, ... values
     for span in (1, 2, 4, 8, 16):

@@ -12,8 +12,8 @@ all pairs:
    whose bound is too low are passed over.
 4. Surviving pairs are verified on the words of both texts.
 
-Large blocks first compare each document with one leader. Most copies are then known to
-hang together, and only pairs in different components are searched further.
+Large blocks first compare each document with a middle one of its size. Most copies are
+then known to hang together, and only pairs in different components are searched further.
 
 Defined results: documents of no words, or without a text, have an empty set and link with
 nothing; one of fewer words than a shingle has its whole word sequence as its only
@@ -37,7 +37,6 @@ from viewsight.llm.stored import stored
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-GROUPS = 32
 #: Shingles treated as frequent, at most. They are only compared last: the bound decides
 #: about speed, never about results.
 MAX_FREQUENT = 100_000
@@ -80,6 +79,15 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return top.toPandas()["shingle"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
 
 
+def n_groups(n: np.ndarray) -> np.ndarray:
+    """Groups for a set of ``n`` shingles: a power of two, about one for each shingle.
+
+    Very large sets have up to 64 shingles in a group, far from the 255 that a byte counts.
+    """
+    wanted = np.where(n <= 1024, n, np.maximum(1024, n / 64))
+    return 1 << np.maximum(5, np.ceil(np.log2(np.maximum(wanted, 1)))).astype(np.int64)
+
+
 def sketch_block(texts: Texts, size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray) -> dict[str, pa.Array]:
     """Per text: set size, set hash, counts per group and the rarest shingles."""
     text, shingle = shingle_sets(texts, size)
@@ -88,8 +96,10 @@ def sketch_block(texts: Texts, size: int, percent: int, frequent: np.ndarray, ra
     sums = np.zeros(len(shingle) + 1, np.uint64)
     np.cumsum(mix(shingle), out=sums[1:])
     node = mix((sums[offsets[1:]] - sums[offsets[:-1]]) ^ n.astype(np.uint64))
-    group = (shingle >> np.uint64(40)) % np.uint64(GROUPS)
-    counts = np.bincount(text * GROUPS + group.astype(np.int64), minlength=len(texts) * GROUPS)
+    groups = n_groups(n)
+    ends = np.cumsum(groups)
+    group = (shingle >> np.uint64(32)).astype(np.int64) % groups[text]
+    counts = np.bincount((ends - groups)[text] + group, minlength=ends[-1]).astype(np.uint8)
 
     # Place of each shingle in its set: the others by hash, then the frequent by rank.
     at = np.minimum(np.searchsorted(frequent, shingle), max(len(frequent) - 1, 0))
@@ -107,7 +117,7 @@ def sketch_block(texts: Texts, size: int, percent: int, frequent: np.ndarray, ra
     return {
         "n": pa.array(n.astype(np.int64)),
         "node": pa.array(node.view(np.int64)),
-        "counts": pa.array([c.tobytes() for c in counts.astype(np.int32).reshape(-1, GROUPS)], pa.binary()),
+        "counts": pa.array([counts[e - g : e].tobytes() for g, e in zip(groups, ends)], pa.binary()),
         "keys": pa.ListArray.from_arrays(pa.array(key_offsets.astype(np.int32)), pa.array(shingle[keep].view(np.int64))),
     }
 
@@ -134,11 +144,31 @@ def needed_overlap(n_a, n_b, percent: int):
     return -(-percent * (n_a + n_b) // (100 + percent))
 
 
-def close_points(cell, node, component, n, counts, percent: int, leaders: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+class Points:
+    """Counts per group of many sets, compared at the resolution of the smaller set."""
+
+    def __init__(self, counts: list[bytes]):
+        self.counts = counts
+        self.groups = np.array([len(c) for c in counts])
+        self.folded: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def at(self, groups: int, rows: np.ndarray) -> np.ndarray:
+        """The points of some rows in this many groups; they must have at least as many."""
+        if groups not in self.folded:
+            fit = np.flatnonzero((self.groups == groups) | (self.groups == 2 * groups))
+            place = np.zeros(len(self.groups), np.int64)
+            place[fit] = np.arange(len(fit))
+            fold = lambda c: np.frombuffer(c, np.uint8).reshape(-1, groups).sum(axis=0, dtype=np.uint16)
+            self.folded[groups] = place, np.array([fold(self.counts[i]) for i in fit])
+        place, points = self.folded[groups]
+        return points[place[rows]]
+
+
+def close_points(cell, node, component, n, points: Points, percent: int, leaders: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of one cell, in different components, whose bound allows a link.
 
     Rows are sorted by cell, then set size. With ``leaders``, cells of over ``SMALL_BLOCK``
-    rows only pair each row with the first one of a fitting size.
+    rows only pair each row with a middle one among those of a fitting size.
     """
     rows = np.arange(len(cell))
     begins = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])) if len(cell) else rows
@@ -147,20 +177,30 @@ def close_points(cell, node, component, n, counts, percent: int, leaders: bool)
     total = np.repeat(sizes, sizes)
 
     def survivors(a, b):
+        """Of pairs with the smaller set first."""
         fits = (component[a] != component[b]) & (100 * n[a] >= percent * n[b])
         a, b = a[fits], b[fits]
-        for part in range(0, len(a), 1 << 18):
-            x, y = a[part : part + (1 << 18)], b[part : part + (1 << 18)]
-            enough = np.minimum(counts[x], counts[y]).sum(axis=1) >= needed_overlap(n[x], n[y], percent)
-            yield x[enough], y[enough]
+        for groups in np.unique(points.groups[a]).tolist():
+            alike = points.groups[a] == groups
+            x, y = a[alike], b[alike]
+            step = max(1, (1 << 24) // groups)
+            for part in range(0, len(x), step):
+                u, v = x[part : part + step], y[part : part + step]
+                enough = np.minimum(points.at(groups, u), points.at(groups, v)).sum(axis=1) >= needed_overlap(n[u], n[v], percent)
+                yield u[enough], v[enough]
 
     if leaders:
         for begin, size in zip(begins[sizes > SMALL_BLOCK], sizes[sizes > SMALL_BLOCK]):
-            leader, end = begin, begin + size
-            while leader < end:
-                fitting = begin + np.searchsorted(n[begin:end], 100 * n[leader] // percent, "right")
-                yield from survivors(np.full(fitting - leader - 1, leader), np.arange(leader + 1, fitting))
-                leader = max(fitting, leader + 1)
+            low, end = begin, begin + size
+            while low < end:
+                high = begin + int(np.searchsorted(n[begin:end], 100 * n[low] // percent, "right"))
+                near = np.arange(low, high)
+                laid = points.at(int(points.groups[low]), near)
+                leader = low + int(np.abs(laid - np.median(laid, axis=0)).sum(axis=1).argmin())
+                near = np.arange(begin + int(np.searchsorted(n[begin:end], -(-percent * n[leader] // 100))), end)
+                near = near[(near != leader) & (percent * n[near] <= 100 * n[leader])]
+                yield from survivors(np.minimum(near, leader), np.maximum(near, leader))
+                low = max(high, low + 1)
     leaf = place // LEAF
     for shift in range(1, SMALL_BLOCK if leaders else LEAF):
         a = rows[: len(rows) - shift]
@@ -171,31 +211,38 @@ def close_points(cell, node, component, n, counts, percent: int, leaders: bool)
     if leaders:
         return
     for begin, size in zip(begins[sizes > LEAF], sizes[sizes > LEAF]):
+        # Leaves of the tree: rows of about one size, and the largest count in each group.
         firsts = np.arange(begin, begin + size, LEAF)
-        box = np.maximum.reduceat(counts[begin : begin + size], firsts - begin, axis=0)
-        lows, highs = n[firsts], n[np.append(firsts[1:], begin + size) - 1]
+        lasts = np.append(firsts[1:], begin + size) - 1
+        boxes = np.array([box_of(points, a, b) for a, b in zip(firsts, lasts)])
         one = np.minimum.reduceat(component[begin : begin + size], firsts - begin), np.maximum.reduceat(component[begin : begin + size], firsts - begin)
         for i, start in enumerate(firsts[:-1]):
             near = np.arange(i + 1, len(firsts))
-            near = near[100 * highs[i] >= percent * lows[near]]
-            near = near[np.minimum(box[i], box[near]).sum(axis=1) >= needed_overlap(lows[i], lows[near], percent)]
+            near = near[100 * n[lasts[i]] >= percent * n[firsts[near]]]
+            near = near[np.minimum(boxes[i], boxes[near]).sum(axis=1) >= needed_overlap(n[start], n[firsts[near]], percent)]
             near = near[(one[0][near] != one[1][near]) | (one[0][i] != one[1][i]) | (one[0][near] != one[0][i])]
             for j in near:
-                mine, theirs = np.arange(start, start + LEAF), np.arange(firsts[j], min(firsts[j] + LEAF, begin + size))
+                mine, theirs = np.arange(start, lasts[i] + 1), np.arange(firsts[j], lasts[j] + 1)
                 yield from survivors(np.repeat(mine, len(theirs)), np.tile(theirs, len(mine)))
 
 
+def box_of(points: Points, first: int, last: int) -> np.ndarray:
+    """The largest count in each of 32 coarse groups among some rows."""
+    fold = lambda c: np.frombuffer(c, np.uint8).reshape(-1, 32).sum(axis=0, dtype=np.int64)
+    return np.max([fold(c) for c in points.counts[first : last + 1]], axis=0)
+
+
 def candidate_pairs(rows: DataFrame, percent: int, leaders: bool) -> DataFrame:
     """Pairs of nodes worth verifying, from rows (cell, node, component, n, counts)."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
             cell, node, component, n = (table[c].to_numpy() for c in ("cell", "node", "component", "n"))
-            counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
-            for a, b in close_points(cell, node, component, n, counts, percent, leaders):
-                if len(a):
-                    a, b = np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            found = [(node[a], node[b]) for a, b in close_points(cell, node, component, n, Points(table["counts"].to_pylist()), percent, leaders)]
+            if found:
+                a, b = (np.concatenate(side) for side in zip(*found))
+                once = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(once[0]), pa.array(once[1])], ["a", "b"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -223,14 +270,20 @@ def overlap_reaches(size: int, percent: int):
 
     def run(node_a: pa.Array, text_a: pa.Array, node_b: pa.Array, text_b: pa.Array) -> pa.Array:
         linked = np.zeros(len(text_a), bool)
-        for i in range(len(linked)):
-            sets = []
-            for node, text in ((node_a, text_a), (node_b, text_b)):
-                (block,) = text_blocks(text.slice(i, 1))
+        known: dict[int, np.ndarray] = {}
+
+        def set_of(node: int, text: pa.Array) -> np.ndarray:
+            if node not in known:
+                (block,) = text_blocks(text)
                 shingle = shingle_sets(block, size)[1]
                 own = mix(np.cumsum(mix(shingle), dtype=np.uint64)[-1:] ^ np.uint64(len(shingle)))
-                sets.append(shingle if own.view(np.int64)[:1].tolist() == [node[i].as_py()] else shingle[:0])
-            a, b = sets
+                if own.view(np.int64).tolist() != [node]:
+                    return shingle[:0]
+                known[node] = shingle
+            return known[node]
+
+        for i, (x, y) in enumerate(zip(node_a.to_pylist(), node_b.to_pylist())):
+            a, b = set_of(x, text_a.slice(i, 1)), set_of(y, text_b.slice(i, 1))
             shared = len(np.intersect1d(a, b, assume_unique=True))
             linked[i] = shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared)
         return pa.array(linked)
@@ -260,7 +313,10 @@ def similar_texts(
     first = F.min(F.struct("doc_id", "n", "counts", "keys")).alias("first")
     nodes = stored(found.where("n > 0 and doc_id is not null").groupBy("node").agg(first).select("node", "first.*"), "nodes")
     keys = nodes.select(F.explode("keys").alias("cell"), "node")
-    shared = keys.groupBy("cell").agg(F.count("*").alias("rows")).where("rows > 1")
+    # Copies share many blocks; of blocks with the same members, one is enough.
+    members = F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members")
+    shared = keys.groupBy("cell").agg(F.count("*").alias("rows"), members).where("rows > 1")
+    shared = shared.groupBy("rows", "members").agg(F.min("cell").alias("cell")).select("cell", "rows")
     points = nodes.select("node", "n", "counts")
     blocks = stored(keys.join(shared, "cell"), "blocks")
 

@@ -11,9 +11,11 @@ repeated ids are ordered by text. An empty table gives no files to read and no r
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from viewsight.llm.packing import pack, unpack
 from viewsight.llm.stored import fresh_folder
 
 END_ID = 1
-RECORD_IDS = 1 << 20
+RECORD_IDS = 1 << 19
 #: Words whose tokens a task remembers.
 REMEMBERED = 1 << 19
 
@@ -38,7 +40,8 @@ RECORD = (
 class WordEncoder:
     """Token ids of many texts by one encoding per distinct word.
 
-    Exact for tokenizers that never join characters across white space.
+    Exact for tokenizers that never join characters across white space. If the tokenizer
+    ignores case, so does the memory of words.
     """
 
     def __init__(self, tokenizer: str):
@@ -46,29 +49,37 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.ignores_case = '"Lowercase"' in json.dumps(json.loads(tokenizer).get("normalizer"))
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids: list[np.ndarray] = []
+        """Known words by hash, and where their ids lie in ``table``."""
+        self.hash, self.begin, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.table = np.zeros(0, np.uint32)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        length = np.fromiter(map(len, found), np.int64, len(found))
+        begin = np.cumsum(length) - length + len(self.table)
+        self.table = np.concatenate([self.table, np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))])
+        order = np.argsort(all_of_them := np.concatenate([self.hash, hashes]))
+        self.hash = all_of_them[order]
+        self.begin, self.length = np.concatenate([self.begin, begin])[order], np.concatenate([self.length, length])[order]
 
     def encode(self, texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has, with its end id."""
-        words = words_of(texts)
+        words = words_of(texts, lower=self.ignores_case)
         distinct, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.ids) > REMEMBERED:
+        if len(self.hash) > REMEMBERED:
             self.forget()
-        new = [i for i, h in enumerate(distinct.tolist()) if h not in self.place]
-        spans = [texts.data[words.start[i] : words.end[i]].tobytes().decode("utf-8", "replace") for i in first[new]]
-        for i, found in zip(new, self.tokenizer.encode_batch(spans, add_special_tokens=False)):
-            self.place[int(distinct[i])] = len(self.ids)
-            self.ids.append(np.array(found.ids, np.uint32))
-        known = [self.ids[self.place[h]] for h in distinct.tolist()]
+        new = ~np.isin(distinct, self.hash, assume_unique=True)
+        data = texts.data.tobytes()
+        self.learn(distinct[new], [data[words.start[i] : words.end[i]].decode("utf-8", "replace") for i in first[new].tolist()])
+        at = np.searchsorted(self.hash, distinct)
         # The end id is one more entry, put after the words of each text.
-        table = np.concatenate([*known, np.array([end_id], np.uint32)]).astype(np.uint32)
-        length = np.array([*map(len, known), 1], np.int64)
-        begin = np.concatenate([[0], np.cumsum(length)[:-1]])
-        entry = np.insert(which, words.offsets[1:], len(known))
+        table = np.append(self.table, np.uint32(end_id))
+        begin, length = np.append(self.begin[at], len(self.table)), np.append(self.length[at], 1)
+        entry = np.insert(which, words.offsets[1:], len(distinct))
         counts = length[entry]
         total = np.concatenate([[0], np.cumsum(counts)])
         ids = table[np.repeat(begin[entry] - total[:-1], counts) + np.arange(total[-1])]
