@@ -15,23 +15,23 @@ from pyspark.sql.types import BooleanType
 BITS = 1 << 25
 
 
-def member_bits(places: DataFrame) -> np.ndarray:
+def member_bits(places: DataFrame, size: int = BITS) -> np.ndarray:
     """The bits of all values in the only column of a table, as 32-bit words."""
     words = (
         places.toDF("place")
         .where("place is not null")
-        .select(F.pmod("place", F.lit(BITS)).alias("bit"))
+        .select(F.pmod("place", F.lit(size)).alias("bit"))
         .groupBy(F.expr("bit div 32").alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits"))
         .toPandas()
     )
-    bits = np.zeros(BITS // 32, np.uint32)
+    bits = np.zeros(size // 32, np.uint32)
     bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
     return bits
 
 
 def has_bit(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    bit = places.astype(np.int64) % BITS
+    bit = places.astype(np.int64) % (32 * len(bits))
     return (bits[bit // 32] >> (bit % 32).astype(np.uint32)) & np.uint32(1) == 1
 
 
