@@ -13,26 +13,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 BITS = 1 << 25
+CHUNK = 1 << 18
 
 
 def member_bits(places: DataFrame, size: int = BITS) -> np.ndarray:
-    """The bits of all values in the only column of a table, as 32-bit words."""
-    words = (
-        places.toDF("place")
-        .where("place is not null")
-        .select(F.pmod("place", F.lit(size)).alias("bit"))
-        .groupBy(F.expr("bit div 32").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits"))
-        .toPandas()
-    )
-    bits = np.zeros(size // 32, np.uint32)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    """The bits of all values in the only column of a table, as bytes.
+
+    Executors make them in chunks, so the driver receives ``size`` bits and nothing else.
+    """
+
+    def chunk_bits(chunk: pa.Table) -> pa.Table:
+        bits = np.zeros(CHUNK, np.uint8)
+        bits[chunk["bit"].to_numpy() % CHUNK] = 1
+        return pa.table({"chunk": chunk["chunk"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    bit = F.pmod("place", F.lit(size)).alias("bit")
+    found = places.toDF("place").where("place is not null").select(bit).distinct().withColumn("chunk", F.expr(f"bit div {CHUNK}"))
+    bits = np.zeros(size // 8, np.uint8)
+    for row in found.groupBy("chunk").applyInArrow(chunk_bits, "chunk bigint, bits binary").collect():
+        at = row["chunk"] * CHUNK // 8
+        bits[at : at + CHUNK // 8] = np.frombuffer(row["bits"], np.uint8)
     return bits
 
 
 def has_bit(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    bit = places.astype(np.int64) % (32 * len(bits))
-    return (bits[bit // 32] >> (bit % 32).astype(np.uint32)) & np.uint32(1) == 1
+    bit = places.astype(np.int64) % (8 * len(bits))
+    return (bits[bit // 8] >> (bit % 8).astype(np.uint8)) & np.uint8(1) == 1
 
 
 def may_be_in(table: DataFrame, column: str) -> Column:

@@ -145,7 +145,9 @@ def fit_weights(pages: DataFrame, html_column: str = "html", id_column: str = "p
     it lies outside the article. Counts start from a few typical ones, so that missing
     labels leave sound weights.
     """
-    sample = pages.where(F.col(html_column).contains("<article")).select(id_column, html_column).orderBy(id_column).limit(FIT_PAGES)
+    labelled = pages.where(F.col(html_column).contains("<article"))
+    first = labelled.select(id_column).where(F.col(id_column).isNotNull()).orderBy(id_column).limit(FIT_PAGES).collect()
+    sample = labelled.where(F.col(id_column).isin([r[0] for r in first])).select(id_column, html_column)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
