@@ -67,8 +67,12 @@ def runs(covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
-def later_strings(doc: np.ndarray, start: np.ndarray, pieces: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Of text pieces that hold all strings of some anchors: row, begin and end of repeats."""
+def later_strings(doc: np.ndarray, start: np.ndarray, pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, begin and end of the repeats in text pieces that hold all strings of some anchors.
+
+    Rows come in order of document and start, so strings are numbered as they follow in the
+    corpus, and the smallest number of equal strings is the first occurrence.
+    """
     sizes = np.array([len(p) for p in pieces])
     ends = np.cumsum(sizes)
     strings = sizes - length + 1
@@ -76,19 +80,17 @@ def later_strings(doc: np.ndarray, start: np.ndarray, pieces: list[bytes], lengt
     place = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
     at = place + (ends - sizes)[row]
     string = SubstringHash(np.frombuffer(b"".join(pieces), np.uint8)).of(at, at + length)
-    order = np.lexsort((start[row] + place, doc[row], string))
-    string, row, place = string[order], row[order], place[order]
-    group = np.cumsum(np.append(True, string[1:] != string[:-1])) - 1
-    head = np.flatnonzero(np.append(True, string[1:] != string[:-1]))[group] if len(group) else group
     where = start[row] + place
-    later = (doc[row] != doc[row[head]]) | (where != where[head])
-    row, where = row[later], where[later]
-    order = np.lexsort((where, row))
-    row, where = row[order], where[order]
-    if len(row):
-        cut = np.append(True, (row[1:] != row[:-1]) | (where[1:] != where[:-1] + 1))
-        first = np.flatnonzero(cut)
-        yield row[first], where[first], where[np.append(first[1:], len(row)) - 1] + length
+    order = np.argsort(string)
+    heads = np.flatnonzero(np.append(True, string[order[1:]] != string[order[:-1]]))
+    first = np.empty(len(row), np.int64)
+    first[order] = np.repeat(np.minimum.reduceat(order, heads), np.diff(np.append(heads, len(row))))
+    later = np.flatnonzero((doc[row] != doc[row[first]]) | (where != where[first]))
+    cut = np.flatnonzero(np.append(True, (later[1:] != later[:-1] + 1) | (row[later[1:]] != row[later[:-1]])))
+    if not len(later):
+        return row[:0], where[:0], where[:0]
+    lasts = later[np.append(cut[1:], len(later)) - 1]
+    return row[later[cut]], where[later[cut]], where[lasts] + length
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -124,10 +126,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(held).combine_chunks()
+            table = pa.Table.from_batches(held).sort_by([("doc_id", "ascending"), ("start", "ascending")])
             doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
-            for row, begin, end in later_strings(doc, start, table["piece"].to_pylist(), length):
-                yield pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(table["version"].to_numpy()[row]), pa.array(begin), pa.array(end)], ["doc_id", "version", "begin", "end"])
+            row, begin, end = later_strings(doc, start, table["piece"].to_pylist(), length)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(table["version"].to_numpy()[row]), pa.array(begin), pa.array(end)], ["doc_id", "version", "begin", "end"])
 
         held, size = [], 0
         for batch in batches:
