@@ -80,11 +80,11 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def n_groups(n: np.ndarray) -> np.ndarray:
-    """Groups for a set of ``n`` shingles: a power of two, about one for each shingle.
+    """Groups for a set of ``n`` shingles: a power of two, about one for two shingles.
 
     Very large sets have up to 64 shingles in a group, far from the 255 that a byte counts.
     """
-    wanted = np.where(n <= 1024, n, np.maximum(1024, n / 64))
+    wanted = np.where(n <= 2048, n / 2, np.maximum(1024, n / 64))
     return 1 << np.maximum(5, np.ceil(np.log2(np.maximum(wanted, 1)))).astype(np.int64)
 
 
