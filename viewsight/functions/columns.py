@@ -142,8 +142,10 @@ def change_detail(first: str | Column, second: str | Column) -> Column:
     return F.when(a != b, F.concat_ws(">", a, b)).otherwise(F.lit(UNCHANGED))
 
 
-def micros_since_epoch(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp without time zone, as a long."""
-    return F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts)
-    )
+def since_epoch(ts: str | Column) -> Column:
+    """Time from 1970-01-01 to a timestamp without time zone, as an interval.
+
+    A plain difference of wall-clock times, so clock changes of the session's zone do not
+    alter the order.
+    """
+    return _col(ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

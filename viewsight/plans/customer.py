@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewsight.config import DEFAULT, AnalysisConfig
-from viewsight.functions.columns import micros_since_epoch
+from viewsight.functions.columns import since_epoch
 from viewsight.operators.graph import contract_user_components
 from viewsight.plans import search as search_plans
 from viewsight.plans import viewing as viewing_plans
@@ -56,7 +56,7 @@ def identity_links(links: DataFrame) -> DataFrame:
     """
     latest = F.min(
         F.struct(
-            (-micros_since_epoch("linked_at")).alias("t"),
+            (-since_epoch("linked_at")).alias("t"),
             F.col("contract"),
             F.col("link_source"),
             F.col("linked_at"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from viewsight.config import DEFAULT, PLACEHOLDER_CONTRACT, AnalysisConfig
 from viewsight.functions import columns as C
 from viewsight.operators.dedupe import drop_copies
-from viewsight.plans.search import in_periods
 from viewsight.sources.readers import search_logs_at, view_logs_at
 
 
@@ -52,7 +51,11 @@ def search_rejection_reason(config: AnalysisConfig = DEFAULT) -> F.Column:
         F.when(~enter, "not_enter")
         .when(F.col("user_id").isNull(), "null_user")
         .when(F.col("keyword").isNull(), "null_keyword")
-        .when(~in_periods(config), "outside_periods")
+        .when(
+            F.col("event_time").isNotNull()
+            & C.period_of(F.to_date("event_time"), config.periods).isNull(),
+            "outside_periods",
+        )
     )
 
 

@@ -45,13 +45,13 @@ def clean_search(searches: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def in_periods(config: AnalysisConfig) -> F.Column:
-    # A plain range on the timestamp as well, so the scan can skip row groups.
+    # A plain range on the timestamp as well, so the scan can skip row groups. Its edges have
+    # no time zone, as the events have none: the session's and the process's never matter.
     start = min(p.start for p in config.periods)
     end = max(p.end for p in config.periods) + dt.timedelta(days=1)
     t = F.col("event_time")
-    return (t >= F.lit(dt.datetime.combine(start, dt.time()))) & (
-        t < F.lit(dt.datetime.combine(end, dt.time()))
-    )
+    midnight = lambda day: F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+    return (t >= midnight(start)) & (t < midnight(end))
 
 
 def search_periods(

@@ -96,7 +96,8 @@ def read_view_logs_json(
 
     The whole folder is read in one scan with a declared nested schema; a malformed line
     reads as NULL fields instead of failing the job. The day is taken from the file name,
-    so a record's log_date is the day of the file it arrived in.
+    so a record's log_date is the day of the file it arrived in. A document delivered in
+    several files counts once, on the first of their days.
     """
     schema = T.StructType(
         [
@@ -112,7 +113,8 @@ def read_view_logs_json(
         .json(path)
         .withColumn("log_date", date_from_path(day_pattern, day_format))
     )
-    return flatten_view_logs(raw)
+    first = F.min(F.struct("log_date", "ingested_at", "_source")).alias("first")
+    return flatten_view_logs(raw.groupBy("_id").agg(first).select("_id", "first.*"))
 
 
 def read_search_logs(spark: SparkSession, path: str) -> DataFrame:
@@ -138,9 +140,8 @@ def read_search_logs(spark: SparkSession, path: str) -> DataFrame:
 def read_keyword_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """The hand-made keyword-to-genre dictionary: CSV with a header row, or Parquet."""
     if path.lower().endswith(".csv"):
-        raw = spark.read.option("header", "true").option("enforceSchema", "false").schema(
-            RAW_DICTIONARY_SCHEMA
-        ).csv(path)
+        # All columns are text; the two that matter are found by name, wherever they stand.
+        raw = spark.read.option("header", "true").csv(path)
     else:
         raw = spark.read.schema(RAW_DICTIONARY_SCHEMA).parquet(path)
     return raw.select(F.col("keyword"), F.col("Category").alias("category"))

@@ -47,15 +47,15 @@ def search_log_stream(spark: SparkSession, landing: str, max_files_per_trigger:
 
 
 def with_event_watermark(df: DataFrame, column: str, delay: str) -> DataFrame:
-    """Watermark on a timestamp without time zone (watermarks need a zoned timestamp)."""
+    """Watermark on a date or a timestamp without time zone (watermarks need a zoned one)."""
     return df.withColumn("_wm", F.col(column).cast("timestamp")).withWatermark("_wm", delay)
 
 
 def drop_copies_in_stream(df: DataFrame, key: str, column: str, delay: str) -> DataFrame:
     """Drop re-sent copies of a row across micro-batches.
 
-    Copies repeat the whole row, so they share the event time; ids are remembered for
-    ``delay`` of event time and then forgotten, which bounds the state.
+    Copies repeat the whole row, so they share ``column``; ids are remembered for ``delay``
+    of its time and then forgotten, which bounds the state.
     """
     return with_event_watermark(df, column, delay).dropDuplicatesWithinWatermark([key])
 

@@ -1,9 +1,9 @@
 """Search results kept current while search events land.
 
-Re-sent events repeat the whole row, event time included, so copies are dropped with a
-watermark on event time; ids are forgotten once the watermark passes, which keeps the
-state bounded. Events may arrive in a file up to a few days after their event day, so the
-horizon is a week.
+Re-sent events repeat the whole row, the day of their file included, so copies are dropped
+with a watermark on that day; ids are forgotten once it passes, which keeps the state
+bounded. Files land in the order of their days, so an event counts however long after its
+event time it arrives, and a device whose clock runs ahead drops nobody else's events.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ def _kept(stream: DataFrame) -> DataFrame:
     """Submitted searches with a user and a keyword, copies dropped across batches."""
     clean = stream.where(
         (F.col("action") == "enter") & F.col("user_id").isNotNull() & F.col("keyword").isNotNull()
-    ).select("event_id", "user_id", "keyword", "event_time")
-    return drop_copies_in_stream(clean, "event_id", "event_time", COPY_HORIZON)
+    ).select("event_id", "user_id", "keyword", "event_time", "log_date")
+    return drop_copies_in_stream(clean, "event_id", "log_date", COPY_HORIZON).drop("log_date")
 
 
 def clean_search_stream(
