@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from viewsight.llm.repeats import without_repeats
 
 
@@ -20,7 +22,8 @@ def plain(texts, length):
     return kept
 
 
-def test_equals_plain_search(spark):
+@pytest.mark.parametrize("common", [10_000, 2])
+def test_equals_plain_search(spark, common):
     rng = random.Random(3)
     prose = lambda n: " ".join("".join(rng.choices("aeinorstü", k=rng.randint(1, 8))) for _ in range(n))
     passages = [prose(n) for n in (18, 25, 60, 200)]
@@ -35,7 +38,7 @@ def test_equals_plain_search(spark):
     texts[90], texts[91] = texts[20], texts[21] + "!"
     rows = [(i, t, 0) for i, t in texts.items()] + [(90, texts[90], 1), (None, texts[20], 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, version int").repartition(6)
-    found = without_repeats(docs).collect()
+    found = without_repeats(docs, common=common).collect()
     expected = plain(texts, 100)
     expected[None] = (len(texts[20].encode()), 0, 0, texts[20].encode())
     assert len(found) == len(rows)
