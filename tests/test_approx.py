@@ -73,10 +73,8 @@ def test_heavy_hitters_bounds(spark, request, folder):
             assert abs(got[(p, k)] - n) <= 0.1 * n
 
 
-def test_misra_gries_finds_heavy_items_across_partitions(spark):
-    from viewsight.operators.sketches import heavy_hitters
-
+def test_heavy_hitters_across_partitions(spark):
     rows = [("g", "hot")] * 300 + [("g", f"cold{i}") for i in range(700)] + [("h", "x")] * 5
-    df = spark.createDataFrame(rows, "grp string, item string").repartition(7)
-    got = {(r.grp, r.item): r.n for r in heavy_hitters(df, "grp", "item", 0.2, capacity=10).collect()}
-    assert got == {("g", "hot"): 300, ("h", "x"): 5}
+    kept = spark.createDataFrame(rows, "period string, keyword string").repartition(7)
+    found = approx.heavy_hitter_keywords_approx(kept, min_share=0.2)
+    assert {(r.period, r.keyword): r.n_searches_est for r in found.collect()} == {("g", "hot"): 300, ("h", "x"): 5}

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, normalise
@@ -13,7 +14,7 @@ from viewsight.config import AnalysisConfig, Period
 from viewsight.plans import customer_sql, jobs, quality_sql, search_sql, viewing_sql
 from viewsight.plans.jobs import Inputs
 from viewsight.sources.readers import read_keyword_dictionary, read_view_logs_json
-from viewsight.sources.warehouse import FolderWarehouse, read_table, warehouse_table_name
+from viewsight.sources.warehouse import FolderWarehouse, read_table, replace_table, warehouse_table_name
 
 
 def test_viewing_profile_job_stores_the_profile_and_reruns_the_same(spark, sf001):
@@ -32,6 +33,17 @@ def test_month_partition_rewrite_leaves_other_months(spark, scratch_dir):
     back = spark.read.parquet(folder)
     got = sorted((r.contract, r.month) for r in back.collect())
     assert got == [("A", "2024-03"), ("B", "2024-03"), ("B", "2024-04")]
+    jobs.write_month_partition(rows.where("false"), folder, "2024-03")
+    assert [r.month for r in spark.read.parquet(folder).collect()] == ["2024-04"]
+
+
+def test_repeated_key_leaves_the_old_table(spark, scratch_dir):
+    warehouse = FolderWarehouse(os.path.join(scratch_dir, "keyed"))
+    rows = spark.createDataFrame([("A", 1), ("B", 2)], "contract string, n int")
+    replace_table(rows, warehouse, "t", key=("contract",))
+    with pytest.raises(ValueError, match="several rows"):
+        replace_table(rows.unionByName(rows), warehouse, "t", key=("contract",))
+    assert read_table(spark, warehouse, "t").count() == 2
 
 
 def test_write_profiles_folder_adds_the_month(spark, sf001):

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from tests.conftest import normalise
 from viewsight.plans import search as search_plans
 from viewsight.plans import viewing as viewing_plans
-from viewsight.sources.readers import RAW_SEARCH_SCHEMA, RAW_VIEW_SCHEMA, flatten_view_logs
+from viewsight.sources.readers import RAW_SEARCH_SCHEMA, RAW_VIEW_SCHEMA, flatten_view_logs, read_view_logs_json
 from viewsight.streaming import search as search_streams
 from viewsight.streaming import viewing as viewing_streams
 
@@ -154,3 +155,20 @@ def test_search_streams_match_batch(spark, scratch_dir):
             (dt.datetime(2024, 8, 2, 1), "gamma", 1),
         ]
     )
+
+
+def test_daily_json_files_fold_like_the_batch_reader(spark, scratch_dir):
+    # Made-up records; d1 is delivered again in the next day's file.
+    landing, table, ck = (os.path.join(scratch_dir, n) for n in ("json", "json_usage", "json_ck"))
+    os.makedirs(landing)
+    record = lambda i, c, app, n: json.dumps({"_id": i, "_source": {"Contract": c, "AppName": app, "TotalDuration": n}})
+    for day, lines in (
+        ("20240401", [record("d1", "A", "CHANNEL", 100), record("d2", "A", "FIMS", 150)]),
+        ("20240402", [record("d1", "A", "CHANNEL", 100), record("d3", "B", "SPORT", 10), "{not json"]),
+    ):
+        with open(os.path.join(landing, f"{day}.json"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+        viewing_streams.daily_viewing_refresh(spark, landing, table, ck, file_format="json").awaitTermination()
+    got = normalise(spark.read.parquet(table).collect())
+    assert got == normalise(viewing_plans.usage_by_type(read_view_logs_json(spark, landing)).collect())
+    assert sum(r.total_duration for r in spark.read.parquet(table).collect()) == 260

@@ -14,7 +14,6 @@ are lazy DataFrame operations tied together with scalar subqueries.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -121,8 +120,3 @@ def exact_quantiles(
         ],
         F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias(count_name),
     )
-
-
-def discrete_position(p: float, n: int) -> int:
-    """1-based position of the discrete ``p`` quantile among ``n`` sorted values."""
-    return math.ceil(p * n)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewsight.config import DEFAULT, AnalysisConfig
-from viewsight.operators.sketches import heavy_hitters
 from viewsight.plans import search as search_plans
 from viewsight.plans import viewing as viewing_plans
 from viewsight.sources.readers import search_logs_at, view_logs_at
@@ -47,15 +46,18 @@ def distinct_searchers_approx(searches: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitter_keywords_approx(
-    kept: DataFrame, min_share: float = 0.0075, capacity: int = 1000
-) -> DataFrame:
-    """Keywords holding at least ``min_share`` of a period's searches.
+def heavy_hitter_keywords_approx(kept: DataFrame, min_share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """Keywords holding at least ``min_share`` of a period's searches, with estimated counts.
 
-    Candidates come from bounded Misra-Gries summaries; only they are then counted.
+    One pass with at most ``tracked`` counters per period; no more than ``1 / min_share``
+    keywords can hold that share, so asking for a few more than that loses none.
     """
-    found = heavy_hitters(kept, "period", "keyword", min_share, capacity, count_name="n")
-    return found.select("period", "keyword", F.col("n").cast("double").alias("n_searches_est"))
+    most = F.call_function("approx_top_k", F.col("keyword"), F.lit(int(1.5 / min_share)), F.lit(tracked))
+    top = kept.groupBy("period").agg(most.alias("top"), F.count("*").alias("n"))
+    found = top.select("period", "n", F.inline("top").alias("keyword", "n_searches"))
+    return found.where(F.col("n_searches") >= min_share * F.col("n")).select(
+        "period", "keyword", F.col("n_searches").cast("double").alias("n_searches_est")
+    )
 
 
 def usage_quartiles_approx_at(spark: SparkSession, data_dir: str) -> DataFrame:

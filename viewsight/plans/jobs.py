@@ -72,14 +72,11 @@ def month_views(views: DataFrame, month: Period) -> DataFrame:
 
 
 def write_month_partition(df: DataFrame, folder: str, month: str) -> None:
-    """Write ``df`` as the partition ``month=<month>`` of a folder, leaving other months."""
-    (
-        df.withColumn("month", F.lit(month))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(folder)
-    )
+    """Write ``df`` as the partition ``month=<month>`` of a folder, leaving other months.
+
+    Without rows the month becomes empty: nothing of an earlier run stays.
+    """
+    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/month={month}")
 
 
 def read_month_partition(spark: SparkSession, folder: str, schema: T.StructType, month: str) -> DataFrame:
@@ -164,7 +161,7 @@ def load_customer_360(
     if mode == "append":
         table = append_table(c360, warehouse, table_name)
     elif mode == "replace":
-        table = replace_table(c360, warehouse, table_name)
+        table = replace_table(c360, warehouse, table_name, key=("contract", "user_id"))
     else:
         raise ValueError(f"unknown load mode {mode!r}")
     return read_table(spark, warehouse, table)

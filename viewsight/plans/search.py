@@ -176,6 +176,16 @@ def behavior_change_ties(
     )
 
 
+def favourite_in(period: str) -> F.Column:
+    """Over keyword counts: most searched keyword of a period (``kw``), count negated (``neg``)."""
+    return F.min(
+        F.when(
+            F.col("period") == period,
+            F.struct((-F.col("n_searches")).alias("neg"), F.col("keyword").alias("kw")),
+        )
+    )
+
+
 def search_profile(kept: DataFrame, dictionary: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
     """One row per searching user: favourite keyword and genre of each period, and the
     behaviour change between them.
@@ -183,17 +193,8 @@ def search_profile(kept: DataFrame, dictionary: DataFrame, config: AnalysisConfi
     Both periods' favourites come out of one per-user aggregate over the keyword counts.
     """
     p1, p2 = (p.name for p in config.periods)
-    counts = keyword_counts(kept)
-
-    def best(period: str) -> F.Column:
-        return F.min(
-            F.when(
-                F.col("period") == period,
-                F.struct((-F.col("n_searches")).alias("neg"), F.col("keyword").alias("kw")),
-            )
-        )
-
-    per_user = counts.groupBy("user_id").agg(best(p1).alias("b1"), best(p2).alias("b2")).select(
+    favourites = [favourite_in(p1).alias("b1"), favourite_in(p2).alias("b2")]
+    per_user = keyword_counts(kept).groupBy("user_id").agg(*favourites).select(
         "user_id", F.col("b1.kw").alias("most_searched_p1"), F.col("b2.kw").alias("most_searched_p2")
     )
     genres = dictionary_genre(dictionary)
@@ -273,8 +274,9 @@ def trending_movers(kept: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFr
     top2 = ranked_top(
         counts.where(F.col("period") == p2).withColumnRenamed("n", "n_p2"), "n_p2", k
     ).select(F.col("rank").alias("rank_p2"), "keyword", "n_p2")
-    # At most k rows, so broadcasting them is safe whatever the data volume.
-    top2_with_p1 = first.join(F.broadcast(top2), "keyword", "right")
+    # At most k rows on either side, so broadcasting them is safe whatever the data volume.
+    known = first.join(F.broadcast(top2.select("keyword")), "keyword")
+    top2_with_p1 = top2.join(F.broadcast(known), "keyword", "left")
     # The k keywords and their first-period counts as one value every task can read.
     listed = top2_with_p1.agg(
         F.sort_array(F.collect_list(F.struct("rank_p2", "keyword", "n_p1"))).alias("t")

@@ -57,6 +57,16 @@ RAW_LINK_SCHEMA = T.StructType(
 )
 
 
+# A viewing record in a daily JSON file, whose name tells the day.
+JSON_VIEW_SCHEMA = T.StructType(
+    [
+        T.StructField("_id", T.StringType()),
+        T.StructField("_source", VIEW_SOURCE_SCHEMA),
+        T.StructField("ingested_at", T.TimestampNTZType()),
+    ]
+)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named input table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -99,15 +109,8 @@ def read_view_logs_json(
     so a record's log_date is the day of the file it arrived in. A document delivered in
     several files counts once, on the first of their days.
     """
-    schema = T.StructType(
-        [
-            T.StructField("_id", T.StringType()),
-            T.StructField("_source", VIEW_SOURCE_SCHEMA),
-            T.StructField("ingested_at", T.TimestampNTZType()),
-        ]
-    )
     raw = (
-        spark.read.schema(schema)
+        spark.read.schema(JSON_VIEW_SCHEMA)
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .json(path)

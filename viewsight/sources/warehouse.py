@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewsight.session import checkpoint_root
+
 _TABLE_NAME = re.compile(r"^[a-z_][a-z0-9_]*$")
 
 
@@ -28,7 +30,8 @@ class JdbcWarehouse:
     """A relational warehouse reached over JDBC (for example MySQL).
 
     ``options`` carries any further JDBC writer options, such as ``batchsize`` or
-    ``createTableColumnTypes``.
+    ``createTableColumnTypes``. ``read_options`` are for reading alone: ``partitionColumn``,
+    ``lowerBound``, ``upperBound`` and ``numPartitions`` read a large table in parallel.
     """
 
     url: str
@@ -36,6 +39,7 @@ class JdbcWarehouse:
     user: str | None = None
     password: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    read_options: dict[str, str] = field(default_factory=dict)
 
     def _conn(self) -> dict[str, str]:
         conn = {"url": self.url, "driver": self.driver, **self.options}
@@ -53,7 +57,8 @@ class JdbcWarehouse:
         writer.mode(mode).save()
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.format("jdbc").options(**self._conn()).option("dbtable", table).load()
+        reader = spark.read.format("jdbc").options(**self._conn(), **self.read_options)
+        return reader.option("dbtable", table).load()
 
 
 @dataclass(frozen=True)
@@ -82,10 +87,18 @@ def append_table(df: DataFrame, warehouse: Warehouse, name: str) -> str:
     return table
 
 
-def replace_table(df: DataFrame, warehouse: Warehouse, name: str) -> str:
+def replace_table(df: DataFrame, warehouse: Warehouse, name: str, key: tuple[str, ...] = ()) -> str:
     """Make a warehouse table hold exactly ``df``: rows of keys that are produced again are
-    replaced and keys no longer produced disappear, so reruns are idempotent."""
+    replaced and keys no longer produced disappear, so reruns are idempotent.
+
+    The rows are computed into the checkpoint folder first. If that fails, or if two rows
+    share a ``key``, the table stays as it was.
+    """
     table = warehouse_table_name(name)
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
+    if key and not df.groupBy(*key).count().where("count > 1").isEmpty():
+        raise ValueError(f"several rows for one {key} in {table}")
     warehouse.write(df, table, "overwrite")
     return table
 

@@ -1,6 +1,6 @@
 """Shared pieces of the streaming jobs: file-stream sources and replace-on-each-batch sinks.
 
-Sources read a landing folder of Parquet files with a declared schema; the file source
+Sources read a landing folder of Parquet (or, for viewing records, JSON) files with a declared schema; the file source
 records which files it has taken in the query's checkpoint, so a restart resumes after the
 last committed batch and never reads a file twice.
 
@@ -18,18 +18,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewsight.sources.readers import RAW_SEARCH_SCHEMA, RAW_VIEW_SCHEMA, flatten_view_logs
+from viewsight.sources.readers import (
+    JSON_VIEW_SCHEMA,
+    RAW_SEARCH_SCHEMA,
+    RAW_VIEW_SCHEMA,
+    date_from_path,
+    flatten_view_logs,
+)
 
 
-def _file_stream(spark: SparkSession, schema, landing: str, max_files_per_trigger: int | None) -> DataFrame:
+def _file_stream(
+    spark: SparkSession, schema, landing: str, max_files_per_trigger: int | None, file_format: str = "parquet"
+) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    return reader.format(file_format).load(landing)
 
 
-def view_log_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Viewing records landing as Parquet files, flattened like the batch reader."""
+def view_log_stream(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Viewing records landing as Parquet or daily JSON files, flattened like the batch reader.
+
+    A JSON record's day comes from its file name; without an arrival time of its own it
+    counts as arrived at the start of that day.
+    """
+    if file_format == "json":
+        raw = _file_stream(spark, JSON_VIEW_SCHEMA, landing, max_files_per_trigger, file_format)
+        raw = raw.withColumn("log_date", date_from_path())
+        arrived = F.coalesce("ingested_at", F.col("log_date").cast("timestamp_ntz"))
+        return flatten_view_logs(raw.withColumn("ingested_at", arrived))
     return flatten_view_logs(_file_stream(spark, RAW_VIEW_SCHEMA, landing, max_files_per_trigger))
 
 

@@ -30,9 +30,10 @@ def usage_by_type_stream(
     config: AnalysisConfig = DEFAULT,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Keep total watch time per (contract, type) current as records land."""
-    views = view_log_stream(spark, landing, max_files_per_trigger)
+    views = view_log_stream(spark, landing, max_files_per_trigger, file_format)
     valid = views.where(C.is_valid_viewing("contract", "app_name", "total_duration", config)).select(
         "doc_id",
         "contract",
@@ -107,6 +108,7 @@ def daily_viewing_refresh(
     checkpoint: str,
     config: AnalysisConfig = DEFAULT,
     max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Fold every daily file landed since the last run into the usage table, then stop.
 
@@ -115,6 +117,7 @@ def daily_viewing_refresh(
     without counting a record twice. All pending files are folded in one micro-batch, so
     the usage table is rewritten once per run however many files a day brings;
     ``max_files_per_trigger`` caps the size of each batch for a long catch-up.
+    ``file_format="json"`` reads daily JSON files.
     """
     return usage_by_type_stream(
         spark,
@@ -124,4 +127,5 @@ def daily_viewing_refresh(
         config,
         max_files_per_trigger=max_files_per_trigger,
         available_now=True,
+        file_format=file_format,
     )
