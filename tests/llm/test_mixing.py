@@ -54,3 +54,13 @@ def test_leaves_meet_their_budgets(spark, budget):
     assert len({(r.doc_id, r.epoch) for r in taken if r.doc_id != 2002}) == sum(r.doc_id != 2002 for r in taken)
     assert mixing.mixed_documents(docs).columns == docs.columns
     assert mixing.mixed_documents(docs.where(F.lit(False))).count() == 0
+
+
+def test_a_mixture_has_as_many_tokens_as_its_documents(spark):
+    rows = [(i, "w " * (1 + i % 7), "en" if i % 3 else "fr", f"s{i % 2}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    branches, weights = {"source": docs.source}, {"source": {"s0": 0.5, "s1": 0.5}}
+    taken = mixing.mixture(docs, branches, weights).agg(F.sum("tokens")).first()[0]
+    assert abs(taken - sum(len(text.split()) for _, text, *_ in rows)) < 2 * 7
+    taken = mixing.mixed_documents(docs).agg(F.sum(mixing.n_tokens(F.col("text")))).first()[0]
+    assert abs(taken - sum(len(text.split()) for _, text, *_ in rows)) < 4 * 7

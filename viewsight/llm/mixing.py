@@ -4,7 +4,8 @@ A token budget flows from the root to the leaves. Siblings share it by weight, n
 more than its documents can give in the allowed epochs, and what one falls short of goes to
 its siblings first. Only when all of them are full does the rest go to their parent's
 siblings. A leaf then takes whole epochs of its documents, and of one more epoch the first
-documents in that epoch's own seeded order, up to its budget.
+documents in that epoch's own seeded order, up to its budget. By default a mixture has as
+many tokens as its documents, so that only the weights decide what is left out.
 
 The tree and its budgets are small tables; texts are read, never shuffled, as long as the
 table of leaves is small enough for Spark to broadcast.
@@ -91,7 +92,7 @@ def mixture(
     docs: DataFrame,
     branches: Mapping[str, Column],
     weights: Mapping[str, Mapping[str, float]],
-    budget: float = 0.5,
+    budget: float = 1.0,
     max_epochs: int = 4,
     seed: int = 1,
     id_column: str = "doc_id",
@@ -143,7 +144,7 @@ def document_branches(docs: DataFrame) -> dict[str, Column]:
     return {"domain": domain(docs["text"]), "lang": docs["lang"], "source": docs["source"]}
 
 
-def mixed_documents(docs: DataFrame, budget: float = 0.5, max_epochs: int = 4) -> DataFrame:
+def mixed_documents(docs: DataFrame, budget: float = 1.0, max_epochs: int = 4) -> DataFrame:
     """The mixture of a table of documents, in the same columns."""
     return mixture(docs, document_branches(docs), WEIGHTS, budget, max_epochs).select("doc.*")
 
