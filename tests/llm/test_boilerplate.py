@@ -12,13 +12,14 @@ def test_equals_plain_counting(spark):
     weights = [1 / (i + 1) for i in range(len(lines))]
     rows = [(i, "\n".join(rng.choice(["", " "]) + x for x in rng.choices(lines, weights, k=rng.randint(0, 6))), f"s{rng.randrange(12)}", 0) for i in range(150)]
     rows += [(200, None, "s1", 0), (201, "", "s1", 0), (202, lines[0], None, 0), (None, lines[0], "s1", 0), (202, lines[0], None, 0)]
+    rows += [(300 + i, f"All rights reserved.\npage {i}\n Menu", f"s{i}", 0) for i in range(5)]
     sites = defaultdict(set)
     for _, text, site, _ in rows:
         for line in (text or "").split("\n"):
-            if len(line.split()) >= 4:
+            if line.strip():
                 sites[line.strip()].add(site)
     shared = {line for line, found in sites.items() if len(found) >= 5}
-    assert 0 < len(shared) < 40
+    assert {"All rights reserved.", "Menu"} <= shared and len(shared) < 40
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, line int").repartition(5)
     found = without_shared_lines(docs).collect()
     assert len(found) == len(rows)

@@ -4,8 +4,8 @@ How far a line spreads is the number of distinct sites that carry it. A HyperLog
 per line hash, merged by aggregation, sorts out the lines of clearly too few and of clearly
 enough sites. Those near the threshold are counted exactly.
 
-Lines are compared without the white space around them; blank ones and those of fewer words
-than ``MIN_WORDS`` always stay. Defined results: a NULL text stays NULL, a NULL site is a
+Lines are compared without the white space around them, short ones like all others; only
+blank ones always stay. Defined results: a NULL text stays NULL, a NULL site is a
 site of its own, repeated rows are each cleaned. Rows without an id count for the spread of
 their lines, but stay as they are.
 """
@@ -24,14 +24,13 @@ from viewsight.llm.bit_filter import has_bit, may_be_in, member_bits
 from viewsight.llm.stored import stored
 
 MIN_SITES = 5
-MIN_WORDS = 4
 #: Standard error of the sketches, and how far from the threshold an estimate is trusted.
 SKETCH_ERROR = 0.14
 TRUSTED = 2.0
 
 
 def lines_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, begin, end and hash of the lines with enough words; ends are before the line feed."""
+    """Text, begin, end and hash of the lines that are not blank; ends are before the line feed."""
     data = texts.data
     starts = np.unique(np.concatenate([texts.offsets[:-1], np.flatnonzero(data == 10) + 1]))
     starts = starts[starts < len(data)]
@@ -40,7 +39,7 @@ def lines_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     hashes = SubstringHash(data)
     words = words_of(texts, hashes=hashes)
     first, after = np.searchsorted(words.start, starts), np.searchsorted(words.start, ends)
-    told = after - first >= MIN_WORDS
+    told = after > first
     starts, ends, first, after = starts[told], ends[told], first[told], after[told]
     return np.searchsorted(texts.offsets, starts, "right") - 1, starts, ends, hashes.of(words.start[first], words.end[after - 1])
 
