@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from viewsight.llm.boilerplate import without_shared_lines
 
 
@@ -29,3 +31,11 @@ def test_equals_plain_counting(spark):
         kept = text if text is None or r.doc_id is None else "\n".join(x for x in text.split("\n") if x.strip() not in shared)
         assert r.text == kept, (r, text)
     assert without_shared_lines(docs.where("false")).count() == 0
+
+
+def test_sites_that_look_alike_to_a_sketch_are_counted(spark):
+    names = spark.range(2000).select(F.concat(F.lit("s"), "id").alias("site"))
+    alike = [r.site for r in names.where(F.shiftrightunsigned(F.xxhash64("site"), 58) == 0).limit(5).collect()]
+    docs = spark.createDataFrame([(i, f"a line of five sites\npage {i}", site) for i, site in enumerate(alike)], "doc_id long, text string, source string")
+    assert docs.agg(F.approx_count_distinct("source", 0.14)).first()[0] <= 2
+    assert {r.doc_id: r.text for r in without_shared_lines(docs).collect()} == {i: f"page {i}" for i in range(5)}

@@ -1,8 +1,8 @@
 """Lines that many sites share, removed from their documents.
 
 How far a line spreads is the number of distinct sites that carry it. A HyperLogLog sketch
-per line hash, merged by aggregation, sorts out the lines of clearly too few and of clearly
-enough sites. Those near the threshold are counted exactly.
+per line hash, merged by aggregation, tells the lines of clearly enough sites. All others
+that are on more than one site are counted exactly.
 
 Lines are compared without the white space around them, short ones like all others; only
 blank ones always stay. Defined results: a NULL text stays NULL, a NULL site is a
@@ -24,7 +24,7 @@ from viewsight.llm.bit_filter import has_bit, may_be_in, member_bits
 from viewsight.llm.stored import stored
 
 MIN_SITES = 5
-#: Standard error of the sketches, and how far from the threshold an estimate is trusted.
+#: Standard error of the sketches, and how far above the threshold an estimate is trusted.
 SKETCH_ERROR = 0.14
 TRUSTED = 2.0
 
@@ -64,8 +64,9 @@ def lines_by(docs: DataFrame, keys: list[str], bits=None) -> DataFrame:
 
 def shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """(line) for every line hash found on at least ``min_sites`` sites, from (site, text)."""
-    spread = lines_by(docs, ["site"]).groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
-    spread = stored(spread.where(F.col("sites") * TRUSTED >= min_sites), "line-spread")
+    place = F.xxhash64("site")
+    spread = lines_by(docs, ["site"]).groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"), F.min(place).alias("lowest"), F.max(place).alias("highest"))
+    spread = stored(spread.where((F.col("lowest") < F.col("highest")) | F.lit(min_sites < 2)).select("line", "sites"), "line-spread")
     near = spread.where(F.col("sites") < min_sites * TRUSTED).select("line")
     bits = docs.sparkSession.sparkContext.broadcast(member_bits(near))
     exact = lines_by(docs, ["site"], bits).distinct().groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites)
