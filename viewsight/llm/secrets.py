@@ -2,8 +2,8 @@
 
 Known shapes are found by patterns. Beside them, every long string that mixes letters and
 digits is a candidate. A window slides along it, and the Shannon entropy of its characters
-follows from running counts, with a threshold for each character class. Strings of an
-allow-list and those that overlap a known shape are passed over.
+follows from running counts, with a threshold for each character class. Hex digits may have
+either case. Strings of an allow-list and those that overlap a known shape are passed over.
 
 Spans count code points, ends exclusive. All steps are built-in functions on one row each.
 
@@ -129,7 +129,7 @@ def random_spans(text: Column, known: Column, allowed: Sequence[str], rank: int)
         fine = F.exists(known, lambda k: (k["start"] < end) & (k["end"] > m["start"]))
         for pattern in allowed:
             fine |= m["match"].rlike(pattern)
-        return ~fine & ((highest_entropy(m["match"], HEX) >= HEX.bits) | (highest_entropy(m["match"], BASE64) >= BASE64.bits))
+        return ~fine & ((highest_entropy(F.lower(m["match"]), HEX) >= HEX.bits) | (highest_entropy(m["match"], BASE64) >= BASE64.bits))
 
     found = F.filter(located(text, CANDIDATE), suspicious)
     return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), F.lit("random").alias("kind"), (m["start"] + F.length(m["match"])).alias("end")))
