@@ -9,6 +9,7 @@ ITEMS = [
     (3, "Too short."),
     (4, None),
     (None, QUESTION),
+    (5, "Every morning 20 boats leave the harbour and every evening only 20 boats return."),
 ]
 FILL = "some other words that fill the page with nothing of note at all"
 
@@ -20,6 +21,7 @@ def test_leaks(spark):
         (10, f"{FILL}. {QUESTION} {FILL}", "x"),
         (11, f"{FILL}\n{other}\n{FILL}", "x"),
         (12, f"{FILL}. {torn}", "x"),  # 12 became 45 in one place only
+        (19, ITEMS[5][1].replace("20 boats leave", "30 boats leave"), "x"),  # no long piece is consistent
         (13, f"{FILL} {ITEMS[1][1].upper()}", "x"),
         (14, ITEMS[1][1].lower(), "x"),
         (15, FILL * 3, "x"),
@@ -32,9 +34,9 @@ def test_leaks(spark):
     docs = spark.createDataFrame(docs, "doc_id long, text string, item_id string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.changed_slots for r in benchmark_leaks(docs, items).collect()}
-    assert found == {(10, 1): 0, (11, 1): 6, (13, 2): 0, (14, 2): 0}
+    assert found == {(10, 1): 0, (11, 1): 6, (12, 1): 0, (13, 2): 0, (14, 2): 0}
     kept = without_leaks(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 12, 15, 16, 17, 18]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 15, 16, 17, 18, 19]
     assert benchmark_leaks(docs.where("false"), items).count() == 0
     assert benchmark_leaks(docs, items.where("false")).count() == 0

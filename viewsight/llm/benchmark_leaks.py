@@ -2,8 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders, other words
 lose case and punctuation. Hashed template windows of documents and benchmark items are
-joined. A candidate counts as a leak if enough of the item lies in the document in one
-piece and its slots are consistent: where the item repeats a value, so does the document.
+joined. A candidate counts as a leak if a long enough piece of the item lies in the document
+and the slots of that piece are consistent: where it repeats a value, so does the document.
 
 Defined results: texts that are NULL or empty, and items of fewer words than a window, leak
 nothing. Repeated rows are reported once for each (document, item). A document id that
@@ -122,6 +122,25 @@ MATCH = StructType(
 )
 
 
+def consistent_stretch(kind: np.ndarray, there: np.ndarray, here: np.ndarray) -> tuple[int, int]:
+    """Begin and end of the longest stretch of matched words whose slots are consistent.
+
+    Slots of one kind and value have one value in the other text, and the reverse.
+    """
+    seen: dict[tuple[int, int, int], tuple[int, int, int]] = {}
+    begin, longest = 0, (0, 0)
+    for at, (k, a, b) in enumerate(zip(kind.tolist(), there.tolist(), here.tolist())):
+        for side, x, y in ((0, a, b), (1, b, a)) if k else ():
+            # The last partner of a value, its place, and the last place of another partner.
+            partner, last, other = seen.get((k, side, x), (y, -1, -1))
+            other = other if partner == y else last
+            seen[k, side, x] = y, at, other
+            begin = max(begin, other + 1)
+        if at + 1 - begin > longest[1] - longest[0]:
+            longest = begin, at + 1
+    return longest
+
+
 def match(document: Template, item: Template) -> tuple[bool, int, int, int]:
     """Does the item leak; its template words found in one piece, all of them, changed slots."""
     size = len(item.slot)
@@ -134,15 +153,11 @@ def match(document: Template, item: Template) -> tuple[bool, int, int, int]:
             shifts.setdefault(int(j) - i, set()).update(range(i, i + WINDOW))
     best = (False, 0, size, 0)
     for shift, covered in shifts.items():
-        there: dict[tuple[int, int], int] = {}
-        back: dict[tuple[int, int], int] = {}
-        consistent, changed = True, 0
-        for i in covered:
-            kind, a, b = int(item.slot[i]), int(item.value[i]), int(document.value[i + shift])
-            if kind:
-                consistent &= there.setdefault((kind, a), b) == b and back.setdefault((kind, b), a) == a
-                changed += a != b
-        found = (consistent and len(covered) >= min(MIN_MATCH, size), len(covered), size, changed)
+        at = np.sort(np.fromiter(covered, np.int64))
+        kind, there, here = item.slot[at], item.value[at], document.value[at + shift]
+        begin, end = consistent_stretch(kind, there, here)
+        changed = int(((kind > 0) & (there != here))[begin:end].sum())
+        found = (end - begin >= min(MIN_MATCH, size), end - begin, size, changed)
         best = max(best, found, key=lambda x: x[:2])
     return best
 
