@@ -40,3 +40,20 @@ def test_leaks(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 15, 16, 17, 18, 19]
     assert benchmark_leaks(docs.where("false"), items).count() == 0
     assert benchmark_leaks(docs, items.where("false")).count() == 0
+
+
+def found(spark, items, docs):
+    """Which documents leak which items, by their places in the lists."""
+    table = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    leaks = benchmark_leaks(table(docs), table(items).withColumnRenamed("doc_id", "item_id"))
+    return {(r.doc_id, r.item_id) for r in leaks.collect()}
+
+
+def test_names_at_any_place_and_in_any_case(spark):
+    items = [
+        "Tom has 12 red apples. Tom gives 5 apples to Anna. How many apples does Tom have left?",
+        "Rivers carry sand and mud from hills to the sea.",
+        "In spring Clara and Hugo plant 40 young trees along the road behind the old mill near Lyon.",
+    ]
+    docs = [items[0].replace("Tom", "Ben"), f"{FILL} {items[1]}", items[2].lower().replace("40", "70"), items[2].upper(), f"{FILL} {items[0]}"]
+    assert found(spark, items, docs) == {(0, 0), (1, 1), (2, 2), (3, 2), (4, 0)}

@@ -1,7 +1,8 @@
 """Benchmark questions in training documents, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into typed placeholders, other words
-lose case and punctuation. Hashed template windows of documents and benchmark items are
+lose case and punctuation. As names show only by their capitals, texts are also read with the
+names left as words, so that copies in another case are found. Hashed template windows of documents and benchmark items are
 joined. A candidate counts as a leak if a long enough piece of the item lies in the document
 and the slots of that piece are consistent: where it repeats a value, so does the document.
 
@@ -13,7 +14,7 @@ stands for several texts leaks what any of them does.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from viewsight.llm.arrays import SubstringHash, Texts, Words, mix, text_blocks, windows_of, words_of
+from viewsight.llm.arrays import SubstringHash, Texts, Words, mix, running, text_blocks, windows_of, words_of
 from viewsight.llm.bit_filter import has_bit, may_be_in, member_bits
 from viewsight.llm.stored import stored
 
@@ -32,26 +33,37 @@ WINDOW_LITERALS = 4
 MIN_MATCH = 13
 
 NUMBER, NAME, UNIT = 1, 2, 3
+#: Slots that are placeholders in each reading, and those that the reading before had not.
+READINGS = (((NUMBER, UNIT), ()), ((NUMBER, UNIT, NAME), (NAME,)))
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb oz ml cl l s sec min h hr hrs ms "
     "mph kmh kph % $ € £ usd eur gbp inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers "
     "gram grams kilogram kilograms pound pounds ounce ounces liter liters litre litres second seconds minute minutes hour hours "
     "day days week weeks month months year years cent cents dollar dollars euro euros degree degrees percent"
 ).split()
+#: Words that often begin sentences, and so have a capital, but name nothing.
+NO_NAMES = (
+    "a an the this that these those some any all each every no one both many much more most other another "
+    "what which who whom whose when where why how i you he she it we they his her its our their my your "
+    "if then than so but and or not as at by for from in into of on to with without after before during while since because although "
+    "is are was were be been do does did has have had can could will would shall should may might must let there here"
+).split()
 
 
 @dataclass
 class Template:
-    """Template words of a block: hash, text number, slot type (0: a literal) and own value."""
+    """Words of a block, their slot type (0: a literal) and own value, and names that begin a sentence."""
 
     words: Words
     slot: np.ndarray
     value: np.ndarray
+    starts: np.ndarray
 
 
-def unit_hashes() -> np.ndarray:
-    (block,) = text_blocks(pa.array([" ".join(UNITS)]))
-    return np.sort(words_of(block, lower=True).hash)
+def is_one_of(value: np.ndarray, words: list[str]) -> np.ndarray:
+    (block,) = text_blocks(pa.array([" ".join(words)]))
+    known = np.sort(words_of(block, lower=True).hash)
+    return known[np.minimum(np.searchsorted(known, value), len(known) - 1)] == value
 
 
 def template_of(texts: Texts) -> Template:
@@ -79,35 +91,43 @@ def template_of(texts: Texts) -> Template:
     second = start + 1 + (data[start] == 0xC3)
     # A capital and small letters; words in capitals only are as good as any other.
     titled = (capitals[np.minimum(second, end)] > capitals[start]) & (capitals[end] == capitals[np.minimum(second, end)]) & (end > second)
-    slot = np.where(titled & ~begins, NAME, 0)
-    units = unit_hashes()
-    slot[units[np.minimum(np.searchsorted(units, value), len(units) - 1)] == value] = UNIT
+    slot = np.where(titled & ~is_one_of(value, NO_NAMES), NAME, 0)
+    slot[is_one_of(value, UNITS)] = UNIT
     slot[digits[end] > digits[start]] = NUMBER
     # Units count only beside a number.
     beside = np.zeros(len(slot), bool)
     beside[1:] |= slot[:-1] == NUMBER
     beside[:-1] |= slot[1:] == NUMBER
     slot[(slot == UNIT) & ~beside] = 0
-    template = np.where(slot > 0, mix(slot.astype(np.uint64) + np.uint64(1 << 32)), value)
-    return Template(Words(start, end, text, template, np.searchsorted(text, np.arange(len(texts) + 1))), slot, value)
-
-
-def template_windows(template: Template) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of the windows that hold enough literal words."""
-    first, window = windows_of(template.words, WINDOW)
-    literal = np.concatenate([[0], np.cumsum(template.slot == 0)])
-    told = literal[first + WINDOW] - literal[first] >= WINDOW_LITERALS
-    return first[told], window[told]
+    return Template(Words(start, end, text, value, np.searchsorted(text, np.arange(len(texts) + 1))), slot, value, begins & (slot == NAME))
+
+
+def template_windows(template: Template, item: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the windows in each reading; of an item, those with enough literals."""
+    firsts, windows = [], []
+    for slots, fresh in READINGS:
+        filled = np.isin(template.slot, slots)
+        word = np.where(filled, mix(template.slot.astype(np.uint64) + np.uint64(1 << 32)), template.value)
+        first, window = windows_of(replace(template.words, hash=word), WINDOW)
+        # Without a placeholder of its own, a reading repeats the one before.
+        held = running(np.isin(template.slot, fresh))
+        told = (held[first + WINDOW] > held[first]) if fresh else np.ones(len(first), bool)
+        if item:
+            literal = running(~filled | template.starts)
+            told &= literal[first + WINDOW] - literal[first] >= WINDOW_LITERALS
+        firsts.append(first[told])
+        windows.append(window[told])
+    return np.concatenate(firsts), np.concatenate(windows)
 
 
 def windows_by_id(table: DataFrame, bits=None) -> DataFrame:
-    """(id, window) for a table (id, text); with ``bits``, only windows that pass that filter."""
+    """(id, window) for a table (id, text): of items, or with ``bits`` those of documents that pass."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
                 template = template_of(texts)
-                first, window = template_windows(template)
+                first, window = template_windows(template, item=bits is None)
                 if bits is not None:
                     wanted = has_bit(bits.value, window.view(np.int64))
                     first, window = first[wanted], window[wanted]
@@ -142,22 +162,28 @@ def consistent_stretch(kind: np.ndarray, there: np.ndarray, here: np.ndarray) ->
 
 
 def match(document: Template, item: Template) -> tuple[bool, int, int, int]:
-    """Does the item leak; its template words found in one piece, all of them, changed slots."""
+    """Does the item leak; its words found in one piece, all of them, changed slots."""
     size = len(item.slot)
-    by_window: dict[int, list[int]] = {}
-    for i, window in zip(*template_windows(item)):
-        by_window.setdefault(int(window), []).append(int(i))
-    shifts: dict[int, set[int]] = {}
-    for j, window in zip(*template_windows(document)):
-        for i in by_window.get(int(window), ()):
-            shifts.setdefault(int(j) - i, set()).update(range(i, i + WINDOW))
     best = (False, 0, size, 0)
-    for shift, covered in shifts.items():
-        at = np.sort(np.fromiter(covered, np.int64))
-        kind, there, here = item.slot[at], item.value[at], document.value[at + shift]
-        begin, end = consistent_stretch(kind, there, here)
-        changed = int(((kind > 0) & (there != here))[begin:end].sum())
-        found = (end - begin >= min(MIN_MATCH, size), end - begin, size, changed)
+    width = WINDOW
+    first, window = template_windows(item, item=True)
+    order = np.argsort(window, kind="stable")
+    first, window = first[order], window[order]
+    there, wanted = template_windows(document)
+    low, high = np.searchsorted(window, wanted, "left"), np.searchsorted(window, wanted, "right")
+    shifts = {int(there[j] - i) for j in np.flatnonzero(high > low) for i in first[low[j] : high[j]]}
+    for shift in sorted(shifts):
+        at = np.arange(max(0, -shift), min(size, len(document.slot) - shift))
+        same = item.value[at] == document.value[at + shift]
+        alike = running(same | ((item.slot[at] > 0) & (item.slot[at] == document.slot[at + shift])))
+        firm = running(same | item.starts[at])
+        begins = (alike[width:] - alike[:-width] == width) & (firm[width:] - firm[:-width] >= min(WINDOW_LITERALS, width))
+        # Matched words lie in a window that is alike throughout.
+        until = running(np.concatenate([begins, np.zeros(width - 1, bool)]))
+        at = at[until[1:] > until[np.maximum(np.arange(len(at)) + 1 - width, 0)]]
+        kind, a, b = item.slot[at], item.value[at], document.value[at + shift]
+        begin, end = consistent_stretch(kind, a, b)
+        found = (end - begin >= min(MIN_MATCH, size), end - begin, size, int(((kind > 0) & (a != b))[begin:end].sum()))
         best = max(best, found, key=lambda x: x[:2])
     return best
 
