@@ -34,10 +34,10 @@ def test_leaks(spark):
     docs = spark.createDataFrame(docs, "doc_id long, text string, item_id string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.changed_slots for r in benchmark_leaks(docs, items).collect()}
-    assert found == {(10, 1): 0, (11, 1): 6, (12, 1): 0, (13, 2): 0, (14, 2): 0}
+    assert found == {(10, 1): 0, (11, 1): 6, (12, 1): 0, (18, 3): 0, (13, 2): 0, (14, 2): 0}
     kept = without_leaks(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 15, 16, 17, 18, 19]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 15, 16, 17, 19]
     assert benchmark_leaks(docs.where("false"), items).count() == 0
     assert benchmark_leaks(docs, items.where("false")).count() == 0
 
@@ -57,3 +57,9 @@ def test_names_at_any_place_and_in_any_case(spark):
     ]
     docs = [items[0].replace("Tom", "Ben"), f"{FILL} {items[1]}", items[2].lower().replace("40", "70"), items[2].upper(), f"{FILL} {items[0]}"]
     assert found(spark, items, docs) == {(0, 0), (1, 1), (2, 2), (3, 2), (4, 0)}
+
+
+def test_short_items_and_items_of_numbers(spark):
+    items = ["What is the capital of France?", "Continue: 3 9 27 81 243 729 2187 6561 19683", "7 8 9", "Add 5 apples to 12 apples."]
+    docs = [f"{FILL} {items[0]} {FILL}", f"{FILL} {items[1]}", "see 7, 8, 9.", "Add 6 apples to 13 apples.", "Paris is the capital of France.", "Continue: 3 9 27 81 244", "7 8 10"]
+    assert found(spark, items, docs) == {(0, 0), (1, 1), (2, 2), (3, 3)}

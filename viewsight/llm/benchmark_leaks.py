@@ -2,18 +2,19 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders, other words
 lose case and punctuation. As names show only by their capitals, texts are also read with the
-names left as words, so that copies in another case are found. Hashed template windows of documents and benchmark items are
+names left as words, so that copies in another case are found, and word for word, so that
+items of few words or of many numbers are. Hashed template windows of documents and benchmark items are
 joined. A candidate counts as a leak if a long enough piece of the item lies in the document
 and the slots of that piece are consistent: where it repeats a value, so does the document.
 
-Defined results: texts that are NULL or empty, and items of fewer words than a window, leak
-nothing. Repeated rows are reported once for each (document, item). A document id that
+Defined results: texts that are NULL or empty leak nothing. An item of fewer words than a
+window leaks where all of it occurs, even if it is a single word. Repeated rows are reported once for each (document, item). A document id that
 stands for several texts leaks what any of them does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,14 +28,14 @@ from viewsight.llm.bit_filter import has_bit, may_be_in, member_bits
 from viewsight.llm.stored import stored
 
 WINDOW = 8
-#: Words of a window that must not be placeholders.
+#: Words of a window with placeholders that must be none.
 WINDOW_LITERALS = 4
 #: Template words in one piece that make a leak; shorter items must occur whole.
 MIN_MATCH = 13
 
 NUMBER, NAME, UNIT = 1, 2, 3
 #: Slots that are placeholders in each reading, and those that the reading before had not.
-READINGS = (((NUMBER, UNIT), ()), ((NUMBER, UNIT, NAME), (NAME,)))
+READINGS = (((), ()), ((NUMBER, UNIT), (NUMBER, UNIT)), ((NUMBER, UNIT, NAME), (NAME,)))
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb oz ml cl l s sec min h hr hrs ms "
     "mph kmh kph % $ € £ usd eur gbp inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers "
@@ -102,39 +103,46 @@ def template_of(texts: Texts) -> Template:
     return Template(Words(start, end, text, value, np.searchsorted(text, np.arange(len(texts) + 1))), slot, value, begins & (slot == NAME))
 
 
-def template_windows(template: Template, item: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of the windows in each reading; of an item, those with enough literals."""
+def template_windows(template: Template, size: int, item: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the windows of ``size`` words in each reading; of an item, those with enough literals."""
     firsts, windows = [], []
     for slots, fresh in READINGS:
         filled = np.isin(template.slot, slots)
         word = np.where(filled, mix(template.slot.astype(np.uint64) + np.uint64(1 << 32)), template.value)
-        first, window = windows_of(replace(template.words, hash=word), WINDOW)
+        first, window = windows_of(replace(template.words, hash=word), size)
         # Without a placeholder of its own, a reading repeats the one before.
         held = running(np.isin(template.slot, fresh))
-        told = (held[first + WINDOW] > held[first]) if fresh else np.ones(len(first), bool)
-        if item:
+        told = (held[first + size] > held[first]) if fresh else np.ones(len(first), bool)
+        if item and slots:
             literal = running(~filled | template.starts)
-            told &= literal[first + WINDOW] - literal[first] >= WINDOW_LITERALS
+            told &= literal[first + size] - literal[first] >= WINDOW_LITERALS
         firsts.append(first[told])
         windows.append(window[told])
     return np.concatenate(firsts), np.concatenate(windows)
 
 
-def windows_by_id(table: DataFrame, bits=None) -> DataFrame:
-    """(id, window) for a table (id, text): of items, or with ``bits`` those of documents that pass."""
+def windows_by_id(table: DataFrame, sizes: Sequence[int] = range(1, WINDOW + 1), bits=None) -> DataFrame:
+    """(id, window, size) for a table (id, text): of items, or with ``bits`` those of documents that pass.
+
+    An item of fewer words than ``WINDOW`` is one window.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
                 template = template_of(texts)
-                first, window = template_windows(template, item=bits is None)
-                if bits is not None:
-                    wanted = has_bit(bits.value, window.view(np.int64))
-                    first, window = first[wanted], window[wanted]
-                ids = batch.column("id").take(pa.array(template.words.text[first] + texts.first))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(window.view(np.int64))], ["id", "window"])
+                for size in sizes:
+                    first, window = template_windows(template, size, item=bits is None)
+                    text = template.words.text[first]
+                    if bits is None:
+                        wanted = np.minimum(np.diff(template.words.offsets)[text], WINDOW) == size
+                    else:
+                        wanted = has_bit(bits.value, window.view(np.int64))
+                    ids = batch.column("id").take(pa.array(text[wanted] + texts.first))
+                    window = pa.array(window[wanted].view(np.int64))
+                    yield pa.RecordBatch.from_arrays([ids, window, pa.array(np.full(len(ids), size, np.int32))], ["id", "window", "size"])
 
-    return table.mapInArrow(run, f"id {table.schema['id'].dataType.simpleString()}, window bigint")
+    return table.mapInArrow(run, f"id {table.schema['id'].dataType.simpleString()}, window bigint, size int")
 
 
 MATCH = StructType(
@@ -165,11 +173,13 @@ def match(document: Template, item: Template) -> tuple[bool, int, int, int]:
     """Does the item leak; its words found in one piece, all of them, changed slots."""
     size = len(item.slot)
     best = (False, 0, size, 0)
-    width = WINDOW
-    first, window = template_windows(item, item=True)
+    if not size:
+        return best
+    width = min(WINDOW, size)
+    first, window = template_windows(item, width, item=True)
     order = np.argsort(window, kind="stable")
     first, window = first[order], window[order]
-    there, wanted = template_windows(document)
+    there, wanted = template_windows(document, width)
     low, high = np.searchsorted(window, wanted, "left"), np.searchsorted(window, wanted, "right")
     shifts = {int(there[j] - i) for j in np.flatnonzero(high > low) for i in first[low[j] : high[j]]}
     for shift in sorted(shifts):
@@ -208,7 +218,8 @@ def benchmark_leaks(
     items = benchmark.select(F.col(item_column).alias("id"), F.col(item_text).alias("text")).where("id is not null")
     windows = stored(windows_by_id(items).distinct(), "item-windows")
     bits = docs.sparkSession.sparkContext.broadcast(member_bits(windows.select("window")))
-    pairs = windows_by_id(docs, bits).distinct().join(windows.withColumnRenamed("id", "item_id"), "window").select("id", "item_id").distinct()
+    sizes = [row["size"] for row in windows.select("size").distinct().collect()]
+    pairs = windows_by_id(docs, sizes, bits).distinct().join(windows.withColumnRenamed("id", "item_id"), ["window", "size"]).select("id", "item_id").distinct()
     pairs = stored(pairs, "candidates")
     texts = docs.where(may_be_in(pairs.select("id"), "id"))
     matched = (
