@@ -64,6 +64,23 @@ def test_components_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(expected.values()))
 
 
+def test_large_blocks_are_split_from_the_start(spark, monkeypatch):
+    monkeypatch.setattr(st, "CELL_ROWS", 16)
+    search, largest = st.candidate_pairs, []
+
+    def watched(rows, percent, leaders):
+        if leaders:
+            largest.append(rows.groupBy("cell").count().agg(F.max("count")).first()[0])
+        return search(rows, percent, leaders)
+
+    monkeypatch.setattr(st, "candidate_pairs", watched)
+    words = [f"w{i}" for i in range(120)]
+    texts = [" ".join([*words, f"end{i}"]) for i in range(100)] + ["something else"]  # one block, as all share the same words
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in st.similar_texts(docs).collect()} == {i: 0 for i in range(100)} | {100: 100}
+    assert len(largest) > 1 and max(largest) <= 2 * 16
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 200), (200, 250)]
     nodes = {n for link in links for n in link}

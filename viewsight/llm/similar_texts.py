@@ -12,8 +12,9 @@ all pairs:
    whose bound is too low are passed over.
 4. Surviving pairs are verified on the words of both texts.
 
-Large blocks first compare each document with a middle one of its size. Most copies are
-then known to hang together, and only pairs in different components are searched further.
+Large blocks first compare each document with a middle one of its size. Very large ones do so
+in cells, whose middle documents are then compared in the same way. Most copies are then known
+to hang together, and only pairs in different components are searched further.
 
 Defined results: documents of no words, or without a text, have an empty set and link with
 nothing; one of fewer words than a shingle has its whole word sequence as its only
@@ -41,7 +42,7 @@ PERCENT = 85
 #: about speed, never about results.
 MAX_FREQUENT = 100_000
 LOCAL_FREQUENT = 5
-#: Blocks of more rows start with leaders; cells of more rows are split over tasks.
+#: Blocks of more rows start with leaders; blocks of more rows are split over tasks.
 SMALL_BLOCK = 4
 LEAF = 32
 CELL_ROWS = 4096
@@ -301,6 +302,37 @@ def verified_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: in
     return pairs.join(a, "a").join(b, "b").where(overlap_reaches(size, percent)("a", "text_a", "b", "text_b")).select("a", "b")
 
 
+def leader_rounds(blocks: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compared pairs, links and components after each row met the leaders of its blocks.
+
+    Blocks (cell, node, rows) of more than ``CELL_ROWS`` rows are dealt into cells of about that
+    many. One leader for each component of such a block goes on to the next round.
+    """
+    points = nodes.select("node", "n", "counts")
+    pairs = links = None
+    while True:
+        parts = F.ceil(F.col("rows") / CELL_ROWS)
+        cell = F.when(parts == 1, F.col("cell")).otherwise(F.xxhash64("cell", F.pmod(F.xxhash64("node"), parts)))
+        rows = blocks.select(cell.alias("cell"), "node").join(points, "node").withColumn("component", F.col("node"))
+        found = stored(candidate_pairs(rows, percent, leaders=True), "pairs")
+        linked = stored(verified_links(found, nodes, docs, size, percent), "linked")
+        pairs = pairs.unionByName(found) if pairs else found
+        links = links.unionByName(linked) if links else linked
+        joined = stored(components(links), "components")
+        split = blocks.where(F.col("rows") > CELL_ROWS)
+        if not split.limit(1).count():
+            return pairs, links, joined
+        # The node with most links leads; those without any are left to the exact search.
+        degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+        leader = F.max_by("node", F.struct("degree", "node")).alias("node")
+        leaders = split.join(joined, "node").join(degree, "node").groupBy("cell", "component").agg(leader, F.count("*").alias("led")).where("led > 1")
+        leaders = stored(leaders.select("cell", "node"), "leaders")
+        several = leaders.groupBy("cell").agg(F.count("*").alias("rows")).where("rows > 1")
+        blocks = stored(leaders.join(several, "cell"), "blocks")
+        if not blocks.limit(1).count():
+            return pairs, links, joined
+
+
 def similar_texts(
     docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -320,10 +352,7 @@ def similar_texts(
     points = nodes.select("node", "n", "counts")
     blocks = stored(keys.join(shared, "cell"), "blocks")
 
-    rows = blocks.join(points, "node").withColumn("component", F.col("node"))
-    pairs = stored(candidate_pairs(rows, percent, leaders=True), "pairs")
-    links = stored(verified_links(pairs, nodes, docs, size, percent), "linked")
-    joined = stored(components(links), "components")
+    pairs, links, joined = leader_rounds(blocks, nodes, docs, size, percent)
 
     # Large blocks that still hold several components: a cell for each pair of their parts.
     large = blocks.where(F.col("rows") > SMALL_BLOCK).join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
