@@ -44,8 +44,12 @@ THRESHOLD = 0.7
 TERM_LENGTHS = range(3, 9)
 #: Least likelihood ratio statistic of a term: chance gives it to one term in two million.
 LEAST_EVIDENCE = 25.0
+#: A term is so many times as common under one label as under the other. Frequent words differ less.
+LEAST_RATIO = 3
 
 BLOCK = 64
+#: A search reads so many blocks first, then twice as many each time.
+FIRST_BLOCKS = 4
 HELD_TERMS = 500_000
 
 
@@ -102,7 +106,9 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     evidence = sum(
         share(F.col(f"n{y}"), having, y) + share(total[y] - F.col(f"n{y}"), rows - having, y) for y in (0, 1)
     )
-    found = counts.withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
+    with_clean, with_toxic = F.col("n0") / total[0], F.col("n1") / total[1]
+    apart = F.greatest(with_clean, with_toxic) >= LEAST_RATIO * F.least(with_clean, with_toxic)
+    found = counts.withColumn("evidence", evidence).where(apart & (F.col("evidence") >= LEAST_EVIDENCE))
     return [r.term for r in found.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
 
 
@@ -177,22 +183,29 @@ class Examples:
         bound = vector @ self.largest[terms]
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
         order = np.argsort(-bound, kind="stable")
-        for block in order[bound[order] > 0]:
-            # The margin covers rounding, and equal cosines are all seen.
-            if len(best) == k and bound[block] < cosines[-1] - 1e-9:
-                break
-            spans = self.starts[terms, block]
-            sums = np.zeros(BLOCK)
-            for (first, end), w in zip(spans, vector):
-                sums[self.example[first:end] - block * BLOCK] += w * self.weight[first:end]
-            found = np.flatnonzero(sums)
-            found = found[found + block * BLOCK != without]
-            best = np.concatenate([best, found + block * BLOCK])
-            cosines = np.concatenate([cosines, sums[found]])
+        order = order[: np.count_nonzero(bound > 0)]
+        seen, step = 0, FIRST_BLOCKS
+        # The margin covers rounding, and equal cosines are all seen.
+        while seen < len(order) and (len(best) < k or bound[order[seen]] >= cosines[-1] - 1e-9):
+            found, sums = self._cosines(terms, vector, np.sort(order[seen : seen + step]))
+            seen, step = seen + step, 2 * step
+            other = found != without
+            best, cosines = np.concatenate([best, found[other]]), np.concatenate([cosines, sums[other]])
             top = np.lexsort((best, -np.round(cosines, 9)))[:k]
             best, cosines = best[top], cosines[top]
         return best, cosines
 
+    def _cosines(self, terms: np.ndarray, vector: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Examples of these blocks that share a term with the vector, and their cosines."""
+        first, end = np.moveaxis(self.starts[terms[:, None], blocks], 2, 0)
+        length = (end - first).ravel()
+        posting = np.repeat(first.ravel() - np.cumsum(length) + length, length) + np.arange(length.sum())
+        parts = self.weight[posting] * np.repeat(vector, (end - first).sum(1))
+        place = np.repeat(np.tile(np.arange(len(blocks)) * BLOCK, len(terms)), length) + self.example[posting] % BLOCK
+        sums = np.bincount(place, parts, len(blocks) * BLOCK)
+        found = np.flatnonzero(sums)
+        return blocks[found // BLOCK] * BLOCK + found % BLOCK, sums[found]
+
     def vote(self, best: np.ndarray, cosines: np.ndarray, usual: float) -> float:
         """Share of label 1 among neighbours weighted by cosine; the usual share counts as one more."""
         labels = self.labels[best] / self.labels[best].sum(1, keepdims=True)
