@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewsight.session import checkpoint_root
+
 
 def top_item_per_group(
     df: DataFrame,
@@ -66,3 +68,19 @@ def top_k_global(df: DataFrame, order: Sequence[Column], k: int, rank_col: str =
     """
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], out: str = "rank") -> DataFrame:
+    """All rows, numbered 1..n in ``order`` without sorting them in one task.
+
+    Rows are dealt into ranges, numbered within each, and moved on by the rows of the ranges
+    before. The ranges are checkpointed, so both steps see the same ones.
+    """
+    checkpoint_root(df.sparkSession)
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    # One row per range, so this window is small.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy("_range").agg(F.count("*").alias("_n"))
+    before = before.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(before, "_range").withColumn(out, F.col("_before") + within).drop("_range", "_before")

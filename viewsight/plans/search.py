@@ -239,6 +239,16 @@ def trending_distinct_users(kept: DataFrame, config: AnalysisConfig = DEFAULT) -
     return ranked_top(counts, "n_users", config.top_k)
 
 
+def with_normalized_keywords(rows: DataFrame) -> DataFrame:
+    """The same rows with normalised keywords, without those that are then empty.
+
+    Each distinct spelling is normalised once, however many rows have it.
+    """
+    spelled = rows.select("keyword").distinct().select("keyword", normalize_keyword("keyword").alias("_normal"))
+    renamed = [F.col("_normal").alias("keyword") if c == "keyword" else F.col(c) for c in rows.columns]
+    return rows.join(spelled, "keyword").where("_normal <> ''").select(*renamed)
+
+
 def normalized_keyword_counts(kept: DataFrame) -> DataFrame:
     """Searches per (period, normalised keyword); keywords empty after normalising drop.
 
