@@ -91,3 +91,20 @@ def test_components_of_chains_and_stars(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert st.similar_texts(docs.where(F.lit(True))).count() == 0
+
+
+def test_texts_around_one_passage_are_not_paired(spark, monkeypatch):
+    # 60 common and 9 own words: no two texts share 80 % of their shingles.
+    search, candidates = st.candidate_pairs, []
+
+    def watched(rows, percent, leaders):
+        pairs = search(rows, percent, leaders)
+        candidates.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(st, "candidate_pairs", watched)
+    common = " ".join(f"w{i}" for i in range(60))
+    texts = [common + "".join(f" own{i}x{k}" for k in range(9)) for i in range(8000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    assert st.similar_texts(docs, 5, 80).where("doc_id <> component_id").count() == 0
+    assert sum(candidates) < 8000

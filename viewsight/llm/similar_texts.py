@@ -9,7 +9,8 @@ all pairs:
 2. Documents meet only in blocks: those of one shingle among the rarest of each set. Sets
    this similar always share one of them, so no link is lost.
 3. In a block the points are packed into the leaves of an R-tree. Leaves, then points,
-   whose bound is too low are passed over.
+   whose bound is too low are passed over. So are pairs that could only link if they also
+   shared a rarer shingle, as another block has those: texts around one common passage.
 4. Surviving pairs are verified on the words of both texts.
 
 Large blocks first compare each document with a middle one of its size. Very large ones do so
@@ -46,6 +47,8 @@ LOCAL_FREQUENT = 5
 SMALL_BLOCK = 4
 LEAF = 32
 CELL_ROWS = 4096
+#: Shingles and counts handled at once in a task, which bounds its memory.
+AT_ONCE = 1 << 21
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,9 +74,12 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_sets(texts, size)[1] for texts in text_blocks(batch.column(0))]
-            shingle, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-            often = n >= LOCAL_FREQUENT
-            yield pa.RecordBatch.from_arrays([pa.array(shingle[often].view(np.int64)), pa.array(n[often].astype(np.int64))], ["shingle", "n"])
+            parts = 1 + sum(map(len, sets)) // AT_ONCE
+            for part in range(parts):
+                shingle = np.concatenate([s[s % np.uint64(parts) == part] for s in sets] or [np.zeros(0, np.uint64)])
+                shingle, n = np.unique(shingle, return_counts=True)
+                often = n >= LOCAL_FREQUENT
+                yield pa.RecordBatch.from_arrays([pa.array(shingle[often].view(np.int64)), pa.array(n[often].astype(np.int64))], ["shingle", "n"])
 
     counted = docs.select("text").mapInArrow(count, "shingle bigint, n bigint")
     top = counted.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT)
@@ -90,7 +96,7 @@ def n_groups(n: np.ndarray) -> np.ndarray:
 
 
 def sketch_block(texts: Texts, size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray) -> dict[str, pa.Array]:
-    """Per text: set size, set hash, counts per group and the rarest shingles."""
+    """Per text: set size, set hash, counts per group and the rarest shingles, rarest first."""
     text, shingle = shingle_sets(texts, size)
     n = np.bincount(text, minlength=len(texts))
     offsets = np.concatenate([[0], np.cumsum(n)])
@@ -113,7 +119,8 @@ def sketch_block(texts: Texts, size: int, percent: int, frequent: np.ndarray, ra
     rare = rare_before[offsets[1:]] - rare_before[offsets[:-1]]
     place[where] = rare[text[where]] + np.arange(len(where)) - common_before[text[where]]
     prefix = n - (percent * n + 99) // 100 + 1
-    keep = place < prefix[text]
+    keep = np.flatnonzero(place < prefix[text])
+    keep = keep[np.lexsort((place[keep], text[keep]))]
     key_offsets = np.concatenate([[0], np.cumsum(np.bincount(text[keep], minlength=len(texts)))])
     return {
         "n": pa.array(n.astype(np.int64)),
@@ -165,10 +172,11 @@ class Points:
         return points[place[rows]]
 
 
-def close_points(cell, node, component, n, points: Points, percent: int, leaders: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_points(cell, rest, component, n, points: Points, percent: int, leaders: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of one cell, in different components, whose bound allows a link.
 
-    Rows are sorted by cell, then set size. With ``leaders``, cells of over ``SMALL_BLOCK``
+    ``rest`` counts the shingles of a set from the cell's own one on, which bounds the overlap of
+    pairs that share no rarer one. Rows are sorted by cell, then set size. With ``leaders``, cells of over ``SMALL_BLOCK``
     rows only pair each row with a middle one among those of a fitting size.
     """
     rows = np.arange(len(cell))
@@ -180,11 +188,12 @@ def close_points(cell, node, component, n, points: Points, percent: int, leaders
     def survivors(a, b):
         """Of pairs with the smaller set first."""
         fits = (component[a] != component[b]) & (100 * n[a] >= percent * n[b])
+        fits &= np.minimum(rest[a], rest[b]) >= needed_overlap(n[a], n[b], percent)
         a, b = a[fits], b[fits]
         for groups in np.unique(points.groups[a]).tolist():
             alike = points.groups[a] == groups
             x, y = a[alike], b[alike]
-            step = max(1, (1 << 24) // groups)
+            step = max(1, AT_ONCE // groups)
             for part in range(0, len(x), step):
                 u, v = x[part : part + step], y[part : part + step]
                 enough = np.minimum(points.at(groups, u), points.at(groups, v)).sum(axis=1) >= needed_overlap(n[u], n[v], percent)
@@ -216,10 +225,12 @@ def close_points(cell, node, component, n, points: Points, percent: int, leaders
         firsts = np.arange(begin, begin + size, LEAF)
         lasts = np.append(firsts[1:], begin + size) - 1
         boxes = np.array([box_of(points, a, b) for a, b in zip(firsts, lasts)])
+        most = np.maximum.reduceat(rest[begin : begin + size], firsts - begin)
         one = np.minimum.reduceat(component[begin : begin + size], firsts - begin), np.maximum.reduceat(component[begin : begin + size], firsts - begin)
         for i, start in enumerate(firsts[:-1]):
             near = np.arange(i + 1, len(firsts))
             near = near[100 * n[lasts[i]] >= percent * n[firsts[near]]]
+            near = near[np.minimum(most[i], most[near]) >= needed_overlap(n[start], n[firsts[near]], percent)]
             near = near[np.minimum(boxes[i], boxes[near]).sum(axis=1) >= needed_overlap(n[start], n[firsts[near]], percent)]
             near = near[(one[0][near] != one[1][near]) | (one[0][i] != one[1][i]) | (one[0][near] != one[0][i])]
             for j in near:
@@ -234,16 +245,15 @@ def box_of(points: Points, first: int, last: int) -> np.ndarray:
 
 
 def candidate_pairs(rows: DataFrame, percent: int, leaders: bool) -> DataFrame:
-    """Pairs of nodes worth verifying, from rows (cell, node, component, n, counts)."""
+    """Pairs of nodes worth verifying, from rows (cell, place, node, component, n, counts)."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            cell, node, component, n = (table[c].to_numpy() for c in ("cell", "node", "component", "n"))
-            found = [(node[a], node[b]) for a, b in close_points(cell, node, component, n, Points(table["counts"].to_pylist()), percent, leaders)]
-            if found:
-                a, b = (np.concatenate(side) for side in zip(*found))
-                once = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(once[0]), pa.array(once[1])], ["a", "b"])
+            cell, place, node, component, n = (table[c].to_numpy() for c in ("cell", "place", "node", "component", "n"))
+            for a, b in close_points(cell, n - place, component, n, Points(table["counts"].to_pylist()), percent, leaders):
+                if len(a):
+                    low, high = np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
+                    yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -272,15 +282,21 @@ def overlap_reaches(size: int, percent: int):
     def run(node_a: pa.Array, text_a: pa.Array, node_b: pa.Array, text_b: pa.Array) -> pa.Array:
         linked = np.zeros(len(text_a), bool)
         known: dict[int, np.ndarray] = {}
+        held = 0
 
         def set_of(node: int, text: pa.Array) -> np.ndarray:
+            nonlocal held
             if node not in known:
                 (block,) = text_blocks(text)
                 shingle = shingle_sets(block, size)[1]
                 own = mix(np.cumsum(mix(shingle), dtype=np.uint64)[-1:] ^ np.uint64(len(shingle)))
                 if own.view(np.int64).tolist() != [node]:
                     return shingle[:0]
+                if held > AT_ONCE:
+                    known.clear()
+                    held = 0
                 known[node] = shingle
+                held += len(shingle)
             return known[node]
 
         for i, (x, y) in enumerate(zip(node_a.to_pylist(), node_b.to_pylist())):
@@ -305,7 +321,7 @@ def verified_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: in
 def leader_rounds(blocks: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Compared pairs, links and components after each row met the leaders of its blocks.
 
-    Blocks (cell, node, rows) of more than ``CELL_ROWS`` rows are dealt into cells of about that
+    Blocks (cell, place, node, rows) of more than ``CELL_ROWS`` rows are dealt into cells of about that
     many. One leader for each component of such a block goes on to the next round.
     """
     points = nodes.select("node", "n", "counts")
@@ -313,7 +329,7 @@ def leader_rounds(blocks: DataFrame, nodes: DataFrame, docs: DataFrame, size: in
     while True:
         parts = F.ceil(F.col("rows") / CELL_ROWS)
         cell = F.when(parts == 1, F.col("cell")).otherwise(F.xxhash64("cell", F.pmod(F.xxhash64("node"), parts)))
-        rows = blocks.select(cell.alias("cell"), "node").join(points, "node").withColumn("component", F.col("node"))
+        rows = blocks.select(cell.alias("cell"), "place", "node").join(points, "node").withColumn("component", F.col("node"))
         found = stored(candidate_pairs(rows, percent, leaders=True), "pairs")
         linked = stored(verified_links(found, nodes, docs, size, percent), "linked")
         pairs = pairs.unionByName(found) if pairs else found
@@ -326,7 +342,7 @@ def leader_rounds(blocks: DataFrame, nodes: DataFrame, docs: DataFrame, size: in
         degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
         leader = F.max_by("node", F.struct("degree", "node")).alias("node")
         leaders = split.join(joined, "node").join(degree, "node").groupBy("cell", "component").agg(leader, F.count("*").alias("led")).where("led > 1")
-        leaders = stored(leaders.select("cell", "node"), "leaders")
+        leaders = stored(leaders.select("cell", F.lit(0).alias("place"), "node"), "leaders")
         several = leaders.groupBy("cell").agg(F.count("*").alias("rows")).where("rows > 1")
         blocks = stored(leaders.join(several, "cell"), "blocks")
         if not blocks.limit(1).count():
@@ -338,17 +354,19 @@ def similar_texts(
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id): the size of each document's set and the smallest
     id it reaches over links."""
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be over 50: sets of very different sizes are not compared")
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     found = stored(sketches(docs, size, percent), "sketches")
 
     # One node for each distinct set.
     first = F.min(F.struct("doc_id", "n", "counts", "keys")).alias("first")
     nodes = stored(found.where("n > 0 and doc_id is not null").groupBy("node").agg(first).select("node", "first.*"), "nodes")
-    keys = nodes.select(F.explode("keys").alias("cell"), "node")
-    # Copies share many blocks; of blocks with the same members, one is enough.
+    keys = nodes.select(F.posexplode("keys").alias("place", "cell"), "node")
+    # Copies share many blocks; of blocks with the same members, that of the rarest shingle is enough.
     members = F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members")
-    shared = keys.groupBy("cell").agg(F.count("*").alias("rows"), members).where("rows > 1")
-    shared = shared.groupBy("rows", "members").agg(F.min("cell").alias("cell")).select("cell", "rows")
+    shared = keys.groupBy("cell").agg(F.count("*").alias("rows"), F.sum("place").alias("places"), members).where("rows > 1")
+    shared = shared.groupBy("rows", "members").agg(F.min_by("cell", F.struct("places", "cell")).alias("cell")).select("cell", "rows")
     points = nodes.select("node", "n", "counts")
     blocks = stored(keys.join(shared, "cell"), "blocks")
 
@@ -365,7 +383,7 @@ def similar_texts(
         .withColumn("own", own)
         .withColumn("other", other)
         .withColumn("cell", F.when(parts == 1, F.col("cell")).otherwise(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))))
-        .select("cell", "node", "component")
+        .select("cell", "place", "node", "component")
         .join(points, "node")
     )
     more = stored(candidate_pairs(cells, percent, leaders=False).join(pairs, ["a", "b"], "left_anti"), "pairs")
