@@ -3,11 +3,14 @@
 A page is read as a sequence of words and tags. Words score above zero, words in links and
 tags below, and one linear scan finds the region with the highest sum. The weights are
 log-odds counted on pages that label themselves: those with an ``article`` element, whose
-content is known. Elements that are never main text (menus, forms, notices, comments and
+content is known. Where a page has such an element, words within score higher and words
+outside lower. Elements that are never main text (menus, forms, notices, comments and
 the like, told by tag, class, id or role) count for nothing and are left out.
 
 Defined results: NULL and empty pages, and pages without words of that kind, give an empty
-text. Unclosed tags, comments and scripts end with the page. Repeated rows stay.
+text. Unclosed comments and scripts end with the page, and a notice or menu that is never
+closed ends before the article. Pages of any length are read whole. Repeated rows stay, and
+other columns are ignored.
 """
 
 from __future__ import annotations
@@ -38,14 +41,24 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NEVER = frozenset("nav footer aside form button dialog menu fieldset label".split())
-#: Parts of class, id and role names of elements that are never main text ...
+#: Words in class, id and role names of elements that are never main text ...
 NEVER_NAMED = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs sidebar "
     "footer cookie cookies consent gdpr popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended "
     "recommendations comment comments reply replies respond disqus discussion pagination pager widget toolbar copyright contentinfo complementary search".split()
 )
+COMMENTS = frozenset("comment comments reply replies".split())
 #: ... and of those that are not unless they lie in the article.
 OUTSIDE_NAMED = frozenset("header masthead notice notices alert alerts message side rail topbar meta tags disclaimer teaser teasers".split())
+#: ... if these are the only other words: "comment-list" is left out and "social-life" is not.
+BESIDE_NAMES = frozenset(
+    "site page main top bottom left right upper lower primary secondary global user reader readers visitor web my the and of by for "
+    "box bar block section area container wrapper wrap inner outer content panel pane column col row grid region zone slot unit holder module "
+    "list lists item items link links button buttons icon icons tools post posts article articles story stories news text title label count "
+    "more other latest popular trending all entry card cards group body thread form field input logo image fixed sticky mobile desktop js wp".split()
+)
+#: How much more likely main text is inside an article that the page declares, as log-odds.
+DECLARED = 3.0
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -60,38 +73,64 @@ class Item:
     in_article: bool
 
 
+def says(names: list[str], listed: frozenset[str]) -> bool:
+    """Does one of the names consist of listed words, perhaps with such as mean nothing else?"""
+    for name in " ".join(names).replace('"', " ").replace("'", " ").split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if words & listed and words <= listed | NEVER_NAMED | OUTSIDE_NAMED | BESIDE_NAMES:
+            return True
+    return False
+
+
+def closed_tags(pieces: list[re.Match]) -> set[int]:
+    """Places of the opening tags that have a closing tag of their own."""
+    open_: dict[str, list[int]] = {}
+    closed = set()
+    for at, m in enumerate(pieces):
+        name = (m[3] or "").lower()
+        if name and not m[2]:
+            open_.setdefault(name, []).append(at)
+        elif name and open_.get(name):
+            closed.add(open_[name].pop())
+    return closed
+
+
 def read_page(page: str) -> list[Item]:
     items: list[Item] = []
     open_, left_out, article, link = [], 0, 0, 0
     at = 0
+    pieces = list(PIECE.finditer(page))
+    closed = closed_tags(pieces)
 
     def text(part: str) -> None:
         if part and not left_out:
             part = html.unescape(part)
             items.append(Item("link" if link else "word", len(part.split()), part, article > 0))
 
-    for m in PIECE.finditer(page):
+    for place, m in enumerate(pieces):
         text(page[at : m.start()])
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
         if m[2]:
-            places = [i for i, (tag, _) in enumerate(open_) if tag == name]
+            places = [i for i, (tag, *_) in enumerate(open_) if tag == name]
             if places:  # whatever is still open inside ends with it
-                for tag, out in open_[places[-1] :]:
+                for tag, out, _ in open_[places[-1] :]:
                     left_out -= out
                     article -= tag in ("article", "main")
                     link -= tag == "a"
                 del open_[places[-1] :]
         elif name not in VOID and not m[4].endswith("/"):
             if name in ("article", "main") and not article and left_out:
-                # An article is not part of a notice: some tag before it was never closed.
-                open_, left_out, link = [(tag, 0) for tag, _ in open_ if tag != "a"], 0, 0
-            named = {w for n in NAMES.findall(m[4]) for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", n).lower())} if m[4] else set()
-            out = name in NEVER or bool(named & NEVER_NAMED) or bool(m[4] and HIDDEN.search(m[4])) or (not article and (name == "header" or bool(named & OUTSIDE_NAMED)))
-            out = out and name not in ("html", "body", "article", "main")
-            open_.append((name, int(out)))
+                # What was left out and is never closed has ended; a related story's sidebar has not.
+                open_ = [(tag, out * ended, ended) for tag, out, ended in open_ if ended or tag != "a"]
+                left_out, link = sum(out for _, out, _ in open_), sum(tag == "a" for tag, *_ in open_)
+            named = NAMES.findall(m[4]) if m[4] else []
+            out = name in NEVER or says(named, NEVER_NAMED) or bool(m[4] and HIDDEN.search(m[4])) or (not article and (name == "header" or says(named, OUTSIDE_NAMED)))
+            # A reader's comment may be an article, too.
+            out = out and (name not in ("html", "body", "article", "main") or (name == "article" and says(named, COMMENTS)))
+            open_.append((name, int(out), int(place in closed)))
             left_out += out
             article += name in ("article", "main")
             link += name == "a"
@@ -106,11 +145,10 @@ def region(items: list[Item], weights: Mapping[str, float]) -> tuple[int, int]:
     told = any(i.in_article for i in items)
     best, span, total, begin = 0.0, (0, 0), 0.0, 0
     for at, item in enumerate(items):
-        known = told and item.in_article
         if item.words:
-            score = item.words * (weights["word"] if known else -weights["word"] if told else weights[item.name])
-        else:  # tags cost nothing inside an article that the page declares
-            score = 0.0 if known or item.name in ("word", "link") else weights.get(item.name, weights["tag"])
+            score = item.words * (weights[item.name] + (DECLARED if item.in_article else -DECLARED if told else 0.0))
+        else:
+            score = 0.0 if item.name in ("word", "link") else weights.get(item.name, weights["tag"])
         if total <= 0:
             total, begin = 0.0, at
         total += score
