@@ -1,5 +1,7 @@
 """Benchmark leaks: exact and re-parameterised questions, made up for the test."""
 
+import random
+
 from viewsight.llm.benchmark_leaks import benchmark_leaks, without_leaks
 
 QUESTION = "Yesterday the baker Maria sold 12 loaves for 3 euros each, then Maria gave 12 more away. How much money did the baker earn in total?"
@@ -63,3 +65,33 @@ def test_short_items_and_items_of_numbers(spark):
     items = ["What is the capital of France?", "Continue: 3 9 27 81 243 729 2187 6561 19683", "7 8 9", "Add 5 apples to 12 apples."]
     docs = [f"{FILL} {items[0]} {FILL}", f"{FILL} {items[1]}", "see 7, 8, 9.", "Add 6 apples to 13 apples.", "Paris is the capital of France.", "Continue: 3 9 27 81 244", "7 8 10"]
     assert found(spark, items, docs) == {(0, 0), (1, 1), (2, 2), (3, 3)}
+
+
+def test_single_words_remove_no_documents(spark):
+    items = spark.createDataFrame(list(enumerate(["the", "open", "Yes.", "What is the capital of France?"])), "item_id long, text string")
+    texts = ["The shop is open and the door, too.", "Is it open? Yes. It opens at nine.", f"{FILL}. What is the capital of France? {FILL}", "Yes."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, items).collect()} == {(1, 2), (2, 3), (3, 2)}
+    assert sorted(r.doc_id for r in without_leaks(docs, items).collect()) == [0, 1]
+
+
+def test_leaks_of_plain_words_equal_a_search_of_all_pairs(spark):
+    # Without numbers and names, an item leaks where 13 of its words in a row, or all of them, occur.
+    random.seed(8)
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu") for b in ("ra", "so", "ti", "vu")]
+    items = [random.choices(words, k=random.choice([3, 5, 8, 12, 13, 14, 20, 40])) for _ in range(40)]
+    docs = []
+    for _ in range(400):
+        text = random.choices(words, k=random.randint(0, 60))
+        item = random.choice(items)
+        begin = random.randint(0, max(0, len(item) - 5))
+        docs.append(text + item[begin : begin + random.randint(3, 20)] + random.choices(words, k=5))
+
+    def leaks(doc: list[str], item: list[str]) -> bool:
+        size = min(13, len(item))
+        runs = {tuple(doc[i : i + size]) for i in range(len(doc) - size + 1)}
+        return any(tuple(item[i : i + size]) in runs for i in range(len(item) - size + 1))
+
+    want = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if leaks(doc, item)}
+    assert len(want) > 50
+    assert found(spark, [" ".join(i) for i in items], [" ".join(d) for d in docs]) == want

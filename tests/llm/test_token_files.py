@@ -45,3 +45,12 @@ def test_files_equal_plain_encoding(spark, tmp_path):
     read = {r.doc_id: r.ids for r in read_token_files(spark, folder).collect()}
     assert read[97] == [*tokenizer.encode(texts[3], add_special_tokens=False).ids, 1]
     assert token_stream(docs.where("false"), tokenizer_json()).count() == 0
+
+
+@pytest.mark.parametrize("texts", [["<|ENDOFTEXT|> a", "<|endoftext|> b"], ["<|endoftext|> b", "x<|EndOfText|>", "<|ENDOFTEXT|> a"]])
+def test_special_tokens_have_a_case(spark, texts):
+    tokenizer = Tokenizer.from_str(tokenizer_json())
+    rows = token_stream(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), tokenizer_json())
+    for r in rows.collect():
+        ids = [*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
+        assert r.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())

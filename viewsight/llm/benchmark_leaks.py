@@ -7,9 +7,14 @@ items of few words or of many numbers are. Hashed template windows of documents
 joined. A candidate counts as a leak if a long enough piece of the item lies in the document
 and the slots of that piece are consistent: where it repeats a value, so does the document.
 
-Defined results: texts that are NULL or empty leak nothing. An item of fewer words than a
-window leaks where all of it occurs, even if it is a single word. Repeated rows are reported once for each (document, item). A document id that
-stands for several texts leaks what any of them does.
+An item of fewer words than a window leaks where all of it occurs. One or two words say little,
+so they must stand as a sentence of their own: an item "the" is found in no ordinary text. And a
+document is only removed for an item of at least ``TELLING_WORDS`` words, or for one that makes up
+half of the document.
+
+Defined results: texts that are NULL or empty leak nothing. Texts of any length are read whole.
+Repeated rows are reported once for each (document, item). A document id that stands for several
+texts leaks what any of them does. An empty table of either kind gives no rows.
 """
 
 from __future__ import annotations
@@ -32,6 +37,10 @@ WINDOW = 8
 WINDOW_LITERALS = 4
 #: Template words in one piece that make a leak; shorter items must occur whole.
 MIN_MATCH = 13
+#: Items of fewer words only leak as a whole sentence.
+PHRASE_WORDS = 3
+#: Words of an item that make its leak a reason to remove a document.
+TELLING_WORDS = 5
 
 NUMBER, NAME, UNIT = 1, 2, 3
 #: Slots that are placeholders in each reading, and those that the reading before had not.
@@ -53,12 +62,17 @@ NO_NAMES = (
 
 @dataclass
 class Template:
-    """Words of a block, their slot type (0: a literal) and own value, and names that begin a sentence."""
+    """Words of a block, their slot type (0: a literal) and own value, names that begin a sentence, and all words that do."""
 
     words: Words
     slot: np.ndarray
     value: np.ndarray
     starts: np.ndarray
+    opens: np.ndarray
+
+    def sentences(self, first: np.ndarray, size: int) -> np.ndarray:
+        """Which runs of ``size`` words, from word ``first`` on, are whole sentences."""
+        return self.opens[first] & np.append(self.opens, True)[first + size]
 
 
 def is_one_of(value: np.ndarray, words: list[str]) -> np.ndarray:
@@ -100,7 +114,7 @@ def template_of(texts: Texts) -> Template:
     beside[1:] |= slot[:-1] == NUMBER
     beside[:-1] |= slot[1:] == NUMBER
     slot[(slot == UNIT) & ~beside] = 0
-    return Template(Words(start, end, text, value, np.searchsorted(text, np.arange(len(texts) + 1))), slot, value, begins & (slot == NAME))
+    return Template(Words(start, end, text, value, np.searchsorted(text, np.arange(len(texts) + 1))), slot, value, begins & (slot == NAME), begins)
 
 
 def template_windows(template: Template, size: int, item: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +152,8 @@ def windows_by_id(table: DataFrame, sizes: Sequence[int] = range(1, WINDOW + 1),
                         wanted = np.minimum(np.diff(template.words.offsets)[text], WINDOW) == size
                     else:
                         wanted = has_bit(bits.value, window.view(np.int64))
+                        if size < PHRASE_WORDS:
+                            wanted &= template.sentences(first, size)
                     ids = batch.column("id").take(pa.array(text[wanted] + texts.first))
                     window = pa.array(window[wanted].view(np.int64))
                     yield pa.RecordBatch.from_arrays([ids, window, pa.array(np.full(len(ids), size, np.int32))], ["id", "window", "size"])
@@ -146,7 +162,8 @@ def windows_by_id(table: DataFrame, sizes: Sequence[int] = range(1, WINDOW + 1),
 
 
 MATCH = StructType(
-    [StructField("leaks", BooleanType()), StructField("matched", LongType()), StructField("item_words", LongType()), StructField("changed_slots", LongType())]
+    [StructField("leaks", BooleanType())]
+    + [StructField(name, LongType()) for name in ("matched", "item_words", "changed_slots", "document_words")]
 )
 
 
@@ -169,10 +186,10 @@ def consistent_stretch(kind: np.ndarray, there: np.ndarray, here: np.ndarray) ->
     return longest
 
 
-def match(document: Template, item: Template) -> tuple[bool, int, int, int]:
-    """Does the item leak; its words found in one piece, all of them, changed slots."""
-    size = len(item.slot)
-    best = (False, 0, size, 0)
+def match(document: Template, item: Template) -> tuple[bool, int, int, int, int]:
+    """Does the item leak; its words found in one piece, all of them, changed slots, the document's words."""
+    size, words = len(item.slot), len(document.slot)
+    best = (False, 0, size, 0, words)
     if not size:
         return best
     width = min(WINDOW, size)
@@ -180,6 +197,9 @@ def match(document: Template, item: Template) -> tuple[bool, int, int, int]:
     order = np.argsort(window, kind="stable")
     first, window = first[order], window[order]
     there, wanted = template_windows(document, width)
+    if size < PHRASE_WORDS:
+        alone = document.sentences(there, size)
+        there, wanted = there[alone], wanted[alone]
     low, high = np.searchsorted(window, wanted, "left"), np.searchsorted(window, wanted, "right")
     shifts = {int(there[j] - i) for j in np.flatnonzero(high > low) for i in first[low[j] : high[j]]}
     for shift in sorted(shifts):
@@ -193,7 +213,7 @@ def match(document: Template, item: Template) -> tuple[bool, int, int, int]:
         at = at[until[1:] > until[np.maximum(np.arange(len(at)) + 1 - width, 0)]]
         kind, a, b = item.slot[at], item.value[at], document.value[at + shift]
         begin, end = consistent_stretch(kind, a, b)
-        found = (end - begin >= min(MIN_MATCH, size), end - begin, size, int(((kind > 0) & (a != b))[begin:end].sum()))
+        found = (end - begin >= min(MIN_MATCH, size), end - begin, size, int(((kind > 0) & (a != b))[begin:end].sum()), words)
         best = max(best, found, key=lambda x: x[:2])
     return best
 
@@ -204,7 +224,7 @@ def compare():
         for i in range(len(texts)):
             (document,), (item,) = text_blocks(texts.slice(i, 1)), text_blocks(items.slice(i, 1))
             found.append(match(template_of(document), template_of(item)))
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*found) if found else [()] * 4, [pa.bool_(), *[pa.int64()] * 3])], MATCH.names)
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*found) if found else [()] * 5, [pa.bool_(), *[pa.int64()] * 4])], MATCH.names)
 
     return F.arrow_udf(run, MATCH)
 
@@ -213,7 +233,7 @@ def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
     """One row for each leaked item of each document: ``doc_id``, ``item_id``, the matched
-    and all template words of the item, and how many slots hold another value."""
+    and all template words of the item, how many slots hold another value, and the document's words."""
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     items = benchmark.select(F.col(item_column).alias("id"), F.col(item_text).alias("text")).where("id is not null")
     windows = stored(windows_by_id(items).distinct(), "item-windows")
@@ -231,13 +251,14 @@ def benchmark_leaks(
         matched.groupBy(F.col("id").alias("doc_id"), "item_id")
         .agg(F.max("m").alias("m"))
         .where("m.leaks")
-        .select("doc_id", "item_id", F.col("m.matched").alias("matched_words"), "m.item_words", "m.changed_slots")
+        .select("doc_id", "item_id", F.col("m.matched").alias("matched_words"), "m.item_words", "m.changed_slots", "m.document_words")
     )
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that leak no benchmark item, with all their columns."""
-    leaks = benchmark_leaks(docs, benchmark, id_column, text_column)
+    """The documents that leak no benchmark item that tells enough, with all their columns."""
+    telling = (F.col("item_words") >= TELLING_WORDS) | (2 * F.col("matched_words") >= F.col("document_words"))
+    leaks = benchmark_leaks(docs, benchmark, id_column, text_column).where(telling)
     return docs.join(leaks.select(F.col("doc_id").alias(id_column)).distinct(), id_column, "left_anti").select(docs.columns)
 
 

@@ -15,6 +15,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewsight.llm.arrays import text_blocks, words_of
+from viewsight.llm.arrays import Words, text_blocks, words_of
 from viewsight.llm.packing import pack, unpack
 from viewsight.llm.stored import fresh_folder
 
@@ -41,7 +42,8 @@ class WordEncoder:
     """Token ids of many texts by one encoding per distinct word.
 
     Exact for tokenizers that never join characters across white space. If the tokenizer
-    ignores case, so does the memory of words.
+    ignores case, so does the memory of words, but not for words with a special token in them:
+    these tokens have a case.
     """
 
     def __init__(self, tokenizer: str):
@@ -50,6 +52,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.ignores_case = '"Lowercase"' in json.dumps(json.loads(tokenizer).get("normalizer"))
+        special = [t["content"].encode() for t in json.loads(tokenizer).get("added_tokens") or []]
+        self.special = [t.lower() for t in special if t.lower() != t.upper()] if self.ignores_case else []
         self.forget()
 
     def forget(self) -> None:
@@ -66,14 +70,26 @@ class WordEncoder:
         self.hash = all_of_them[order]
         self.begin, self.length = np.concatenate([self.begin, begin])[order], np.concatenate([self.length, length])[order]
 
+    def tell_apart(self, words: Words, data: bytes) -> None:
+        """Give words that hold a special token, in any case, a hash of their exact bytes."""
+        small = data.lower() if self.special else b""
+        for token in self.special:
+            at = small.find(token)
+            while at >= 0:
+                word = int(np.searchsorted(words.start, at, "right")) - 1
+                exact = blake2b(data[words.start[word] : words.end[word]], digest_size=8).digest()
+                words.hash[word] = int.from_bytes(exact, "little")
+                at = small.find(token, at + 1)
+
     def encode(self, texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has, with its end id."""
         words = words_of(texts, lower=self.ignores_case)
+        data = texts.data.tobytes()
+        self.tell_apart(words, data)
         distinct, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.hash) > REMEMBERED:
             self.forget()
         new = ~np.isin(distinct, self.hash, assume_unique=True)
-        data = texts.data.tobytes()
         self.learn(distinct[new], [data[words.start[i] : words.end[i]].decode("utf-8", "replace") for i in first[new].tolist()])
         at = np.searchsorted(self.hash, distinct)
         # The end id is one more entry, put after the words of each text.
