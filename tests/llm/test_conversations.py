@@ -22,11 +22,10 @@ def test_only_maximal_conversations_are_rendered(spark):
     rows = [(c, i, role, text, c) for c, turns in CHATS.items() for i, (role, text) in enumerate(turns)]
     rows += rows[:5] + [(None, 0, "user", "lost", 0), (11, None, "user", "no number", 0)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, part long").repartition(7)
-    found = chat_texts(turns).orderBy("conv_id", "part").collect()
-    texts = {}
-    for r in found:
-        texts[r.conv_id] = texts.get(r.conv_id, "") + r.text
+    found = chat_texts(turns).collect()
+    texts = {r.conv_id: r.text for r in found}
+    assert len(found) == len(texts)
     plain = {c: "".join(TURN.format(role=r or "", text=t or "") for r, t in turns) for c, turns in CHATS.items()}
     assert texts == {c: plain[c] for c in (2, 4, 5, 7, 8, 9, 10)} | {11: TURN.format(role="user", text="no number")}
-    assert [r.n_turns for r in found if r.conv_id == 7] == [256, 256, 188]
+    assert [r.n_turns for r in found if r.conv_id == 7] == [700]
     assert chat_texts(turns.where("false")).count() == 0

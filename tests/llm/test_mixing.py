@@ -64,3 +64,15 @@ def test_a_mixture_has_as_many_tokens_as_its_documents(spark):
     assert abs(taken - sum(len(text.split()) for _, text, *_ in rows)) < 2 * 7
     taken = mixing.mixed_documents(docs).agg(F.sum(mixing.n_tokens(F.col("text")))).first()[0]
     assert abs(taken - sum(len(text.split()) for _, text, *_ in rows)) < 4 * 7
+
+
+def test_domains_come_from_the_caller(spark):
+    rows = [(i, "w " * (1 + i % 7 + (i % 2) * 900), "en", f"s{i % 4}") for i in range(400)] + [(1000, "two words", "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    words = lambda table: {r.source: r.n for r in table.groupBy("source").agg(F.sum(mixing.n_tokens(F.col("text"))).alias("n")).collect()}
+    all_of_them = sum(words(docs).values())
+    domains, weights = {"s1": "books", "s3": "web"}, {"domain": {"books": 0.2, "web": 0.6, "other": 0.2}}
+    taken = words(mixing.mixed_documents(docs, 0.5, 4, domains, weights))
+    # Domain "other" is too small for its share, which the two others take.
+    assert taken["s3"] == pytest.approx(3 * taken["s1"], rel=0.05)
+    assert sum(taken.values()) == pytest.approx(0.5 * all_of_them, abs=3 * 907)

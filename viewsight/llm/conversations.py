@@ -5,8 +5,8 @@ every conversation; where the whole hash of one equals the hash of another at th
 and that one goes on, the first is only a snapshot and is left out. Of equal conversations
 the smallest id stays. The rest is rendered.
 
-Turns are worked on in parts of ``PART_TURNS``, so that a conversation of any length is
-spread over tasks; a long one is rendered as several rows.
+Turns are compared and rendered in parts of ``PART_TURNS``, so that a long conversation is spread
+over tasks. Only its finished parts meet in one row, which Spark limits to 2 GB.
 
 Defined results: a NULL turn number counts as -1, a NULL role or text as empty; rows
 without a conversation id are left out, repeated rows count once. Different rows of the
@@ -70,12 +70,14 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def chat_texts(turns: DataFrame, template: str = TURN) -> DataFrame:
-    """(conv_id, part, n_turns, text) of every maximal conversation, turns in order."""
+    """(conv_id, n_turns, text) of every maximal conversation, turns in order."""
     kept = clean_turns(turns).join(maximal_conversations(turns), "conv_id", "left_semi").distinct()
     rows = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
     parts = kept.groupBy("conv_id", "part").agg(rows.alias("rows"))
     text = F.array_join(F.transform("rows", lambda r: rendered(template, r["role"], r["text"])), "")
-    return parts.select("conv_id", "part", F.size("rows").cast("bigint").alias("n_turns"), text.alias("text"))
+    parts = parts.select("conv_id", "part", F.size("rows").cast("bigint").alias("n_turns"), text.alias("text"))
+    whole = parts.groupBy("conv_id").agg(F.sum("n_turns").alias("n_turns"), F.array_sort(F.collect_list(F.struct("part", "text"))).alias("parts"))
+    return whole.select("conv_id", "n_turns", F.array_join("parts.text", "").alias("text"))
 
 
 def chat_texts_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,17 +30,9 @@ SIZE_POWER = 0.5
 #: Parts of a seeded order that are summed before any document is looked at.
 BUCKETS = 1 << 14
 
-#: Branches of the documents table: long and short texts, then language, then source.
+#: Branches of the documents table.
 LEVELS = ("domain", "lang", "source")
-WEIGHTS = {
-    "domain": {"long": 0.6, "short": 0.4},
-    "lang": {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15},
-}
-LONG_TEXT = 2000
-
-
-def domain(text: Column) -> Column:
-    return F.when(F.length(text) >= LONG_TEXT, "long").otherwise("short")
+WEIGHTS = {"lang": {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}}
 
 
 def n_tokens(text: Column) -> Column:
@@ -140,13 +132,25 @@ def mixture(
     )
 
 
-def document_branches(docs: DataFrame) -> dict[str, Column]:
-    return {"domain": domain(docs["text"]), "lang": docs["lang"], "source": docs["source"]}
+def document_branches(docs: DataFrame, domains: Mapping[str, str] | None = None) -> dict[str, Column]:
+    """Domain, language and source. ``domains`` names the domain of each source; others, and all
+    sources without such a table, belong to the domain "other"."""
+    domain = F.lit("other")
+    if domains:
+        known = F.create_map(*[F.lit(x) for pair in domains.items() for x in pair])
+        domain = F.coalesce(F.try_element_at(known, F.coalesce(docs["source"], F.lit(""))), domain)
+    return {"domain": domain, "lang": docs["lang"], "source": docs["source"]}
 
 
-def mixed_documents(docs: DataFrame, budget: float = 1.0, max_epochs: int = 4) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame,
+    budget: float = 1.0,
+    max_epochs: int = 4,
+    domains: Mapping[str, str] | None = None,
+    weights: Mapping[str, Mapping[str, float]] = WEIGHTS,
+) -> DataFrame:
     """The mixture of a table of documents, in the same columns."""
-    return mixture(docs, document_branches(docs), WEIGHTS, budget, max_epochs).select("doc.*")
+    return mixture(docs, document_branches(docs, domains), weights, budget, max_epochs).select("doc.*")
 
 
 def mixture_at(spark: SparkSession, data_dir: str) -> DataFrame:
