@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from viewsight.llm.toxicity import Examples, calibration, toxicity, toxicity_at, unit_vector
+from viewsight.llm.toxicity import Examples, calibration, copied, toxicity, toxicity_at, unit_vector
 
 
 def test_nearest_examples_equal_a_comparison_with_all():
@@ -71,6 +71,16 @@ def test_insults_in_any_ending_are_found(spark):
     assert proof[0].cosine > 0.9 and proof[0].toxic == 1 and proof[0].id % 5 == 0
 
 
+def test_near_copies_are_known(spark):
+    random.seed(6)
+    words = [f"w{i}" for i in range(500)]
+    original = random.choices(words, k=100)
+    texts = [" ".join(original[:i] + ["new"] + original[i + 1 :]) for i in range(20)]
+    texts += [" ".join(random.choices(words, k=100)) for _ in range(20)] + ["", "two words", "two words", None]
+    found = copied(spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3))
+    assert 0 not in found and len(found) >= 18 and max(found) < 20
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")

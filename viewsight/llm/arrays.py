@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 #: An odd number and its inverse modulo 2**64, the base of the substring hashes.
 BASE = 0x9E3779B97F4A7C15

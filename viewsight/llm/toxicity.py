@@ -12,7 +12,8 @@ no longer add a neighbour. Examples with equal vectors, such as copies, form one
 counts of both labels, so no copied text outvotes the others.
 
 Terms are chosen and examples taken from at most ``max_examples`` labelled documents, which also
-bounds the index; document frequencies come from all documents.
+bounds the index; document frequencies come from all documents. Of labelled texts that are nearly
+the same only one counts, or else all words of a text with many copies would seem to tell labels apart.
 
 Defined results: NULL, empty and unknown texts get the share of toxic examples among those without
 any known term. Labels that are NULL or belong to no document count for nothing. Without labels
@@ -32,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewsight.llm.arrays import mix, text_blocks, windows_of, words_of
 from viewsight.llm.spelling import pieces
 from viewsight.llm.stored import stored
 
@@ -47,6 +49,10 @@ LEAST_EVIDENCE = 25.0
 #: A term is so many times as common under one label as under the other. Frequent words differ less.
 LEAST_RATIO = 3
 
+#: Texts that share one of so many smallest hashes of word windows are taken for copies.
+COPY_HASHES = 4
+COPY_WINDOW = 5
+
 BLOCK = 64
 #: A search reads so many blocks first, then twice as many each time.
 FIRST_BLOCKS = 4
@@ -71,6 +77,32 @@ def _beginnings(word: str) -> list[str]:
     return [word[:k] for k in TERM_LENGTHS if k <= len(word)]
 
 
+def _least_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, hashes): the smallest hash of the windows of each text, by several hash functions."""
+    for batch in batches:
+        for texts in text_blocks(batch.column(1)):
+            words = words_of(texts, lower=True)
+            first, window = windows_of(words, COPY_WINDOW)
+            begins = np.searchsorted(words.text[first], np.arange(len(texts)))
+            some = np.flatnonzero(np.diff(np.append(begins, len(first))))
+            if len(some):
+                least = [np.minimum.reduceat(mix(window ^ mix(np.uint64([seed]))), begins[some]) for seed in range(COPY_HASHES)]
+                ids = batch.column(0).take(pa.array(some + texts.first))
+                yield pa.record_batch({"id": ids, "hashes": pa.array(list(np.stack(least, 1).view(np.int64)))})
+
+
+def copied(texts: DataFrame) -> set:
+    """Ids of texts (id, text) that are nearly the same as one with a smaller id."""
+    id_type = texts.schema["id"].dataType.simpleString()
+    rows = texts.select("id", "text").mapInArrow(_least_windows, f"id {id_type}, hashes array<long>").collect()
+    first: dict[tuple[int, int], object] = {}
+    found = set()
+    for id, hashes in sorted(rows):
+        if any([first.setdefault(h, id) != id for h in enumerate(hashes)]):
+            found.add(id)
+    return found
+
+
 def _labelled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(term, toxic, n): in how many texts of either label each term stands."""
     counts: Counter = Counter()
@@ -247,7 +279,10 @@ def toxicity(
     # Any documents will do, so those of the smallest hashes: the choice is the same in every run.
     known = usable.join(texts.select("id").distinct(), "id", "left_semi")
     chosen = stored(known.orderBy(F.xxhash64("id"), "id").limit(max_examples), "labelled")
-    terms = telling_terms(texts.join(F.broadcast(chosen), "id").select("text", "toxic"), max_terms)
+    examples = stored(texts.join(F.broadcast(chosen), "id"), "labelled-texts")
+    copies = examples.sparkSession.createDataFrame([(i,) for i in copied(examples)], examples.select("id").schema)
+    chosen = stored(chosen.join(F.broadcast(copies), "id", "left_anti"), "examples")
+    terms = telling_terms(examples.join(F.broadcast(chosen.select("id")), "id").select("text", "toxic"), max_terms)
 
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, terms array<int>, counts array<long>"
