@@ -190,9 +190,10 @@ def activity_rows(
     )
 
 
-def daily_activity(rows: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
-    """Per (contract, day): watch time of each type and in total over valid records."""
-    return rows.groupBy("contract", "log_date").agg(
+def daily_activity(rows: DataFrame, config: AnalysisConfig = DEFAULT, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (contract, day): watch time of each type and in total over valid records.
+    ``by`` names further columns to tell rows apart."""
+    return rows.groupBy("contract", "log_date", *by).agg(
         *_matrix_sums(config), F.sum("total_duration").alias("total_duration")
     )
 
