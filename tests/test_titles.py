@@ -71,3 +71,28 @@ def test_suggestions_beat_the_popular_titles(spark):
     rows = titles.title_recommendations_at(spark, data_dir).collect()
     hits = sum(r.keyword in second.get(r.user_id, ()) for r in rows)
     assert hits > 1.3 * popular, (hits, popular)
+
+
+def test_genres_of_held_out_keywords_are_found(spark):
+    data_dir = os.path.join(data_root(), "sf0.1")
+    rows = titles.keyword_genre_inference_at(spark, data_dir).collect()
+    genres = defaultdict(set)
+    for keyword, genre in duck_rows(data_dir, "SELECT keyword, Category FROM keyword_genres WHERE Category IS NOT NULL")[1]:
+        genres[normalize_one(keyword)].add(genre)
+    genres = {k: min(v) for k, v in genres.items()}
+    judged = {r.keyword: r for r in rows if r.held_out}
+    searched = set().union(*titles_of_users(data_dir).values())
+    assert {r.keyword for r in rows} == (searched - genres.keys()) | judged.keys() and len({r.keyword for r in rows}) == len(rows)
+    assert all(r.true_category == genres.get(r.keyword) and r.category for r in rows)
+    assert 0.2 <= len(judged) / len(searched & genres.keys()) <= 0.4
+    common = Counter(g for k, g in genres.items() if k not in judged).most_common(1)[0][0]
+    right = sum(r.category == r.true_category for r in judged.values())
+    assert right >= 4 * sum(r.true_category == common for r in judged.values())
+
+
+def test_genres_of_odd_inputs(spark, odd):
+    kept = titles.search_periods(titles.search_logs_at(spark, odd))
+    words = titles.keyword_dictionary_at(spark, odd)
+    nothing = titles.keyword_genre_inference(kept, words.where("category is null"))
+    assert nothing.columns == ["keyword", "category", "held_out", "true_category"] and nothing.collect() == []
+    assert titles.keyword_genre_inference(kept.where("false"), words).collect() == []

@@ -1,4 +1,5 @@
-"""Which titles go together: pairs that the same people search for, and suggestions from them.
+"""Which titles go together: pairs that the same people search for, suggestions from them, and
+genres for titles that the dictionary lacks.
 
 Scale notes. A pair needs a share of all users behind it, so titles searched by fewer are dropped
 before any pair is made. That loses no pair, and it bounds the titles left by that share, however
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewsight.config import DEFAULT, AnalysisConfig
+from viewsight.functions.text import fold_keyword
 from viewsight.operators.grouping import number_rows, top_k_per_group
-from viewsight.plans.search import search_periods, with_normalized_keywords
+from viewsight.plans.models import held_out
+from viewsight.plans.search import dictionary_genre, search_periods, with_normalized_keywords
 from viewsight.session import checkpoint_root
-from viewsight.sources.readers import search_logs_at
+from viewsight.sources.readers import keyword_dictionary_at, search_logs_at
 
 #: One user in so many must have searched both titles of a pair.
 SUPPORT = 1000
@@ -27,6 +30,9 @@ CAUTION = 20
 #: The popular titles that every task holds. Users who searched more of them get the rest by a join.
 POPULAR = 1000
 
+#: Share of the dictionary's keywords that genres are tested on.
+HELD_OUT = 0.3
+
 
 def user_titles(kept: DataFrame) -> DataFrame:
     """Each user's distinct keywords, normalised."""
@@ -108,9 +114,67 @@ def title_recommendations(kept: DataFrame, config: AnalysisConfig = DEFAULT, k:
     return best.select("user_id", F.col("rank").cast("int").alias("rank"), "keyword")
 
 
+def keyword_genre_inference(kept: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """A genre for each searched keyword that the dictionary lacks, from what its users search for.
+
+    Every user spreads one vote over the genres of the known titles they searched. A keyword gets
+    the genre that its users favour most compared with all users. One spelled like a known title,
+    but for accents, takes that title's genre, and one whose users searched nothing known gets the
+    most common one.
+
+    Three in ten known keywords are held out: they are predicted as if the dictionary lacked them,
+    which shows how far the predictions can be trusted.
+    """
+    checkpoint_root(kept.sparkSession)
+    lines = dictionary.where("keyword is not null and category is not null")
+    genres = dictionary_genre(with_normalized_keywords(lines)).withColumn("held_out", held_out("keyword", HELD_OUT)).checkpoint()
+    known = genres.where("not held_out").select("keyword", "category")
+    if known.isEmpty():
+        return genres.where("false").select("keyword", "category", "held_out", F.col("category").alias("true_category"))
+    counts = known.groupBy("category").agg(F.count("*").alias("n"))
+    common = counts.agg(F.min_by("category", F.struct(-F.col("n"), "category"))).scalar()
+
+    searched = user_titles(kept).checkpoint()
+    asked = (
+        searched.select("keyword").distinct()
+        .join(genres.withColumnRenamed("category", "true_category"), "keyword", "left")
+        .where("held_out or true_category is null")
+    )
+    own = searched.join(known, "keyword").groupBy("user_id", "category").agg(F.count("*").alias("n"))
+    all_of_user = own.groupBy("user_id").agg(F.sum("n").alias("all"))
+    votes = own.join(all_of_user, "user_id").select("user_id", "category", (F.col("n") / F.col("all")).alias("vote"))
+    usual = votes.groupBy("category").agg(F.sum("vote").alias("usual"))
+    favoured = (
+        searched.join(asked.select("keyword"), "keyword")
+        .join(votes, "user_id")
+        .groupBy("keyword", "category")
+        .agg(F.sum("vote").alias("votes"))
+        .join(usual, "category")
+        # Rounded, so that the order of a sum never decides between equal genres.
+        .groupBy("keyword")
+        .agg(F.min_by("category", F.struct(-F.round(F.col("votes") / F.col("usual"), 12), "category")).alias("favoured"))
+    )
+    spelled = known.groupBy(fold_keyword("keyword").alias("form")).agg(F.min("category").alias("spelled"))
+    return (
+        asked.withColumn("form", fold_keyword("keyword"))
+        .join(spelled, "form", "left")
+        .join(favoured, "keyword", "left")
+        .select(
+            "keyword",
+            F.coalesce("spelled", "favoured", common).alias("category"),
+            F.coalesce("held_out", F.lit(False)).alias("held_out"),
+            "true_category",
+        )
+    )
+
+
 def title_affinity_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_affinity(search_periods(search_logs_at(spark, data_dir)))
 
 
 def title_recommendations_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_recommendations(search_periods(search_logs_at(spark, data_dir)))
+
+
+def keyword_genre_inference_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyword_genre_inference(search_periods(search_logs_at(spark, data_dir)), keyword_dictionary_at(spark, data_dir))
