@@ -6,10 +6,13 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from tests.conftest import normalise
 from viewsight.plans import search as search_plans
 from viewsight.plans import viewing as viewing_plans
 from viewsight.sources.readers import RAW_SEARCH_SCHEMA, RAW_VIEW_SCHEMA, flatten_view_logs, read_view_logs_json
+from viewsight.streaming import feed
 from viewsight.streaming import search as search_streams
 from viewsight.streaming import viewing as viewing_streams
 
@@ -172,3 +175,37 @@ def test_daily_json_files_fold_like_the_batch_reader(spark, scratch_dir):
     got = normalise(spark.read.parquet(table).collect())
     assert got == normalise(viewing_plans.usage_by_type(read_view_logs_json(spark, landing)).collect())
     assert sum(r.total_duration for r in spark.read.parquet(table).collect()) == 260
+
+
+def _json_line(i, contract, app, n):
+    return json.dumps({"_id": i, "_source": {"Contract": contract, "AppName": app, "TotalDuration": n}})
+
+
+# Made-up daily files: a document delivered again, broken lines, one without an id.
+JSON_FILES = {
+    "20240401": [_json_line("d1", "A", "CHANNEL", 100), _json_line("d2", None, "FIMS", 7), "{cut off", _json_line("d1", "A", "CHANNEL", 100)],
+    "20240402": [_json_line("d1", "A", "CHANNEL", 100), _json_line("d3", "B", "SPORT", 10), "", _json_line(None, "B", "SPORT", 5)],
+    "20240403": [_json_line("d3", "B", "SPORT", 10), _json_line("d4", "A", "CHANNEL", 1), '{"_id": "d5", "_source": 3}'],
+}
+
+
+@pytest.mark.parametrize("per_run, per_batch", [(1, None), (3, None), (3, 1)])
+def test_daily_json_feed_lands_each_document_once(spark, scratch_dir, per_run, per_batch):
+    landing, folder, checkpoint = (os.path.join(scratch_dir, n) for n in ("landing", "tables", "checkpoint"))
+    os.makedirs(landing)
+    days = sorted(JSON_FILES)
+    for begin in range(0, 3, per_run):
+        for i, day in enumerate(days[begin : begin + per_run]):
+            path = os.path.join(landing, f"{day}.json")
+            with open(path, "w") as file:
+                file.write("\n".join(JSON_FILES[day]))
+            os.utime(path, (1_700_000_000 + 10 * (begin + i),) * 2)
+        for _ in range(2):  # a run without new files changes nothing
+            pattern = r"/(\d{8})\.json"
+            feed.land_daily_json(spark, landing, folder, checkpoint, day_pattern=pattern, max_files_per_trigger=per_batch).awaitTermination()
+    records = {(r.doc_id, r.contract, r.total_duration, r.log_date.day) for r in feed.landed_records(spark, folder).collect()}
+    assert records == {("d1", "A", 100, 1), ("d2", None, 7, 1), ("d3", "B", 10, 2), ("d4", "A", 1, 3)}
+    assert feed.landed_records(spark, folder).count() == 4
+    assert sorted(r.log_date.day for r in feed.broken_lines(spark, folder).collect()) == [1, 2, 3]
+    usage = viewing_plans.usage_by_type(feed.landed_records(spark, folder))
+    assert normalise(feed.landed_usage(spark, folder).collect()) == normalise(usage.collect())
