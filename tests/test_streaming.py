@@ -15,6 +15,7 @@ from viewsight.sources.readers import RAW_SEARCH_SCHEMA, RAW_VIEW_SCHEMA, flatte
 from viewsight.streaming import feed
 from viewsight.streaming import search as search_streams
 from viewsight.streaming import viewing as viewing_streams
+from viewsight.streaming.common import current_rows, write_changes
 
 
 def _ts(day: int, hour: int = 8) -> dt.datetime:
@@ -64,18 +65,42 @@ def test_usage_stream_survives_a_restart(spark, scratch_dir):
     viewing_streams.usage_by_type_stream(spark, landing, table, ck, max_files_per_trigger=1).awaitTermination()
     # Running again with nothing new changes nothing.
     viewing_streams.usage_by_type_stream(spark, landing, table, ck).awaitTermination()
-    got = normalise(spark.read.parquet(table).collect())
+    got = normalise(viewing_streams.current_usage_by_type(spark, table).collect())
     want = normalise(viewing_plans.usage_by_type(_batch_views(spark)).collect())
     assert got == want
     assert ("B", "Thể_Thao", 10) in got
 
 
+def test_batches_write_only_changed_rows(spark, scratch_dir):
+    landing, table, ck = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ck"))
+    _land(spark, landing, VIEW_FILES, RAW_VIEW_SCHEMA)
+    viewing_streams.usage_by_type_stream(spark, landing, table, ck, max_files_per_trigger=1).awaitTermination()
+    changes = spark.read.parquet(f"{table}/changes").where("batch = 2")
+    assert {r.contract for r in changes.collect()} == {"A", "E"}
+
+
+def test_changes_read_through_snapshots_and_repeated_batches(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    write = write_changes(table, ("k",), snapshot_every=2)
+    batches = [[("a", 1), (None, 1)], [("a", 2), ("b", None)], [("b", 3)], [], [(None, 4)]]
+    want: dict = {}
+    for number, rows in enumerate(batches):
+        want |= dict(rows)
+        # The second time stands for a batch that runs again after a failure.
+        for _ in range(2):
+            write(spark.createDataFrame(rows, "k string, n int"), number)
+            assert {r.k: r.n for r in current_rows(spark, table, ("k",)).collect()} == want
+    # A batch that is not done yet does not show.
+    spark.createDataFrame([("a", 9)], "k string, n int").write.parquet(f"{table}/changes/batch=5")
+    assert {r.k: r.n for r in current_rows(spark, table, ("k",)).collect()} == want
+
+
 def test_daily_refresh_folds_each_file_once(spark, scratch_dir):
     landing, table, ck = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ck"))
     _land(spark, landing, VIEW_FILES, RAW_VIEW_SCHEMA)
     viewing_streams.daily_viewing_refresh(spark, landing, table, ck).awaitTermination()
     viewing_streams.daily_viewing_refresh(spark, landing, table, ck).awaitTermination()
-    got = normalise(spark.read.parquet(table).collect())
+    got = normalise(viewing_streams.current_usage_by_type(spark, table).collect())
     assert got == normalise(viewing_plans.usage_by_type(_batch_views(spark)).collect())
 
 
@@ -90,10 +115,10 @@ def test_active_days_and_profile_streams(spark, scratch_dir):
         spark, landing, prof_table, os.path.join(scratch_dir, "ck2"), max_files_per_trigger=2
     ).awaitTermination()
     views = _batch_views(spark)
-    assert normalise(spark.read.parquet(days_table).collect()) == normalise(
+    assert normalise(viewing_streams.current_active_days(spark, days_table).collect()) == normalise(
         viewing_plans.active_days(views).collect()
     )
-    assert normalise(spark.read.parquet(prof_table).collect()) == normalise(
+    assert normalise(viewing_streams.current_viewing_profile(spark, prof_table).collect()) == normalise(
         viewing_plans.viewing_profile(views).collect()
     )
 
@@ -146,10 +171,10 @@ def test_search_streams_match_batch(spark, scratch_dir):
     assert normalise(spark.read.parquet(clean_t).collect()) == normalise(
         search_plans.clean_search(searches).collect()
     )
-    assert normalise(spark.read.parquet(trend_t).collect()) == normalise(
+    assert normalise(search_streams.current_trending(spark, trend_t).collect()) == normalise(
         search_plans.trending(search_plans.search_periods(searches)).collect()
     )
-    hourly = normalise(spark.read.parquet(hourly_t).collect())
+    hourly = normalise(search_streams.current_hourly_keyword_counts(spark, hourly_t).collect())
     assert hourly == normalise(
         [
             (dt.datetime(2024, 6, 1, 8), "alpha", 3),
@@ -172,9 +197,9 @@ def test_daily_json_files_fold_like_the_batch_reader(spark, scratch_dir):
         with open(os.path.join(landing, f"{day}.json"), "w") as f:
             f.write("\n".join(lines) + "\n")
         viewing_streams.daily_viewing_refresh(spark, landing, table, ck, file_format="json").awaitTermination()
-    got = normalise(spark.read.parquet(table).collect())
+    got = normalise(viewing_streams.current_usage_by_type(spark, table).collect())
     assert got == normalise(viewing_plans.usage_by_type(read_view_logs_json(spark, landing)).collect())
-    assert sum(r.total_duration for r in spark.read.parquet(table).collect()) == 260
+    assert sum(r.total_duration for r in viewing_streams.current_usage_by_type(spark, table).collect()) == 260
 
 
 def _json_line(i, contract, app, n):

@@ -1,18 +1,19 @@
-"""Shared pieces of the streaming jobs: file-stream sources and replace-on-each-batch sinks.
+"""Shared pieces of the streaming jobs: file-stream sources and tables of changed rows.
 
 Sources read a landing folder of Parquet (or, for viewing records, JSON) files with a declared schema; the file source
 records which files it has taken in the query's checkpoint, so a restart resumes after the
 last committed batch and never reads a file twice.
 
-Result tables are kept in stateful aggregations (their state lives in the checkpoint too)
-and written with ``foreachBatch``: each micro-batch replaces the stored table with the
-aggregate's current content. Re-running a batch after a failure writes the same table again,
-so the table ends exactly once per input even across restarts.
+Results are kept in stateful aggregations, whose state lives in the checkpoint too. A
+micro-batch writes only the rows it changed, in a folder of its own number, and the newest row
+of each key counts (``current_rows``). A batch shows once it is noted as done, so readers never
+see half of one, and a batch that runs again after a failure replaces its own rows. Every
+``SNAPSHOT_EVERY`` batches all current rows are written together, which bounds what is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from viewsight.sources.readers import (
     flatten_view_logs,
 )
 
+#: Batches after which all current rows are written together.
+SNAPSHOT_EVERY = 30
+
 
 def _file_stream(
     spark: SparkSession, schema, landing: str, max_files_per_trigger: int | None, file_format: str = "parquet"
@@ -79,32 +83,67 @@ def drop_copies_in_stream(df: DataFrame, key: str, column: str, delay: str) -> D
     return with_event_watermark(df, column, delay).dropDuplicatesWithinWatermark([key])
 
 
-def replace_table_each_batch(path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` writer that makes ``path`` hold the batch's (finished) rows."""
+def _latest(spark: SparkSession, table_path: str, before: int | None = None) -> tuple[int | None, int | None]:
+    """Numbers of the last batch that is done and of the snapshot that it builds on."""
+    done = spark.read.schema("snapshot bigint, batch bigint").parquet(f"{table_path}/done")
+    if before is not None:
+        done = done.where(F.col("batch") < before)
+    last = done.agg(F.max(F.struct("batch", "snapshot"))).first()[0]
+    return (last.batch, last.snapshot) if last else (None, None)
+
+
+def _newest_rows(spark: SparkSession, table_path: str, keys: Sequence[str], last: int, snapshot: int | None) -> DataFrame:
+    rows = spark.read.parquet(f"{table_path}/changes").where(F.col("batch") <= last)
+    if snapshot is not None:
+        older = spark.read.parquet(f"{table_path}/snapshots").where(F.col("batch") == snapshot)
+        rows = rows.where(F.col("batch") > snapshot).unionByName(older)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    return newest.select(*keys, *[F.col(f"newest.{c}").alias(c) for c in values])
+
+
+def current_rows(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key in a table kept by ``run_updates``."""
+    last, snapshot = _latest(spark, table_path)
+    if last is None:
+        raise ValueError(f"no batch has been written to {table_path} yet")
+    return _newest_rows(spark, table_path, keys, last, snapshot)
+
+
+def write_changes(table_path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that adds a batch's rows to the table at ``table_path``."""
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{table_path}/changes/batch={number}")
+        snapshot = _latest(spark, table_path, before=number)[1] if number else None
+        if (number + 1) % snapshot_every == 0:
+            rows = _newest_rows(spark, table_path, keys, number, snapshot)
+            rows.write.mode("overwrite").parquet(f"{table_path}/snapshots/batch={number}")
+            snapshot = number
+        done = spark.range(1).select(F.lit(snapshot).cast("bigint").alias("snapshot"))
+        done.write.mode("overwrite").parquet(f"{table_path}/done/batch={number}")
 
     return write
 
 
-def run_complete(
+def run_updates(
     result: DataFrame,
+    keys: Sequence[str],
     table_path: str,
     checkpoint: str,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start a complete-mode query that keeps ``table_path`` equal to its current result.
+    """Start a query that writes the rows of ``result`` that each batch changed.
 
+    A table belongs to one checkpoint; a new checkpoint needs a new table.
     ``available_now`` processes every landed file and stops, which suits scheduled
     refreshes; otherwise the query keeps running on ``processing_time`` triggers.
     """
     writer = (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(replace_table_each_batch(table_path, finish))
+        result.writeStream.outputMode("update")
+        .foreachBatch(write_changes(table_path.rstrip("/"), keys))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

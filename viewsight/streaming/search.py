@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewsight.config import DEFAULT, AnalysisConfig
 from viewsight.functions import columns as C
 from viewsight.plans import search as search_plans
-from viewsight.streaming.common import drop_copies_in_stream, run_complete, search_log_stream
+from viewsight.streaming.common import current_rows, drop_copies_in_stream, run_updates, search_log_stream
 
 COPY_HORIZON = "7 days"
 
@@ -68,10 +68,13 @@ def hourly_keyword_counts_stream(
         .agg(F.count("*").alias("n_searches"))
     )
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select(F.col("w.start").alias("window_start"), "keyword", "n_searches")
+    hourly = hourly.select(F.col("w.start").alias("window_start"), "keyword", "n_searches")
+    return run_updates(hourly, ("window_start", "keyword"), table_path, checkpoint, available_now)
 
-    return run_complete(hourly, table_path, checkpoint, finish, available_now)
+
+def current_hourly_keyword_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Searches per hour and keyword over all that has landed."""
+    return current_rows(spark, table_path, ("window_start", "keyword"))
 
 
 def trending_stream(
@@ -83,10 +86,7 @@ def trending_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep each period's top keywords current; late events count for their event month.
-
-    The state holds one count per (period, keyword); each batch takes the top k.
-    """
+    """Keep each period's keyword counts current; late events count for their event month."""
     kept = _kept(search_log_stream(spark, landing, max_files_per_trigger))
     counts = (
         kept.withColumn("period", C.period_of(F.to_date("event_time"), config.periods))
@@ -95,7 +95,10 @@ def trending_stream(
         .agg(F.count("*").alias("n_searches"))
     )
 
-    def top(batch: DataFrame) -> DataFrame:
-        return search_plans.ranked_top(batch, "n_searches", config.top_k)
+    return run_updates(counts, ("period", "keyword"), table_path, checkpoint, available_now)
+
 
-    return run_complete(counts, table_path, checkpoint, top, available_now)
+def current_trending(spark: SparkSession, table_path: str, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Each period's top keywords over all that has landed."""
+    counts = current_rows(spark, table_path, ("period", "keyword"))
+    return search_plans.ranked_top(counts, "n_searches", config.top_k)
