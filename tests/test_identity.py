@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import duck_rows
+from viewsight.operators import graph
 from viewsight.plans import customer
 
 
@@ -39,10 +40,14 @@ def test_components_match_union_find(spark, request, folder):
     assert got == union_find_components(edges)
 
 
-def test_long_chain_converges(spark):
-    # A made-up chain c9 - u8 - c8 - u7 - ... - c0, so the smallest label must travel far.
-    rows = [(f"c{i}", f"u{i}") for i in range(10)] + [(f"c{i + 1}", f"u{i}") for i in range(9)]
-    rows += [("x1", "lonely"), ("x1", "lonely")]
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    # Made-up chains in falling, rising and mixed order, so that the smallest label must travel far.
+    n, rows = 200, [("x1", "lonely"), ("x1", "lonely")]
+    for name, at in (("a", lambda i: i), ("b", lambda i: n - i), ("c", lambda i: i * 77 % 211)):
+        rows += [(f"{name}{at(i + step):03d}", f"{name}{i}") for i in range(n) for step in (0, 1)]
     links = spark.createDataFrame(rows, "contract string, user_id string")
+    rounds, one_round = [], graph._round
+    monkeypatch.setattr(graph, "_round", lambda *a: rounds.append(1) or one_round(*a))
     got = sorted(tuple(r) for r in customer.identity_components(links).collect())
     assert got == union_find_components(rows)
+    assert len(rounds) <= 12

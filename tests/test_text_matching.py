@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from random import Random
 
 import pytest
 
@@ -90,7 +91,18 @@ def test_fuzzy_match_equals_brute_force(spark, request, folder):
     assert got == sorted(want)
 
 
-def test_deletion_blocking_finds_every_close_pair(spark):
+def test_pieces_find_every_close_pair_of_random_strings(spark):
+    random = Random(5)
+    word = lambda: "".join(random.choices("ab", k=random.randint(0, 9)))
+    queries, keys = [(f"q{i:03d}", word()) for i in range(150)], [(f"k{i:03d}", word()) for i in range(25)]
+    qdf, kdf = spark.createDataFrame(queries, "query string, query_form string"), spark.createDataFrame(keys, "key string, key_form string")
+    for limit in (0, 1, 2, 3):
+        nearest = [(q, *min((levenshtein(qf, kf), k) for k, kf in keys)) for q, qf in queries]
+        want = [(q, k, d) for q, d, k in nearest if d <= limit]
+        assert sorted(tuple(r) for r in nearest_within(qdf, kdf, limit).collect()) == want
+
+
+def test_every_close_pair_of_titles_is_found(spark):
     # Made-up titles: typos, a swap, an insertion, a too-distant one and an empty form.
     queries = [("q1", "mat biec"), ("q2", "mt biec"), ("q3", "mat bicee"), ("q4", "zzz"), ("q5", ""), ("q6", "ab")]
     keys = [("k1", "mat biec"), ("k2", "mat bie"), ("k3", "a"), ("k4", "abc")]

@@ -1,13 +1,10 @@
 """Nearest dictionary key within a small edit distance, without comparing all pairs.
 
-Two strings within Levenshtein distance k share a string obtained from each by deleting at
-most k characters (a substitution is one deletion on each side, an insertion one deletion
-on the other). So every string is expanded into its deletion variants, queries and keys
-meet through an equi-join on those variants, and only the pairs that meet are measured
-with Spark's own ``levenshtein``. The blocking is exact: no pair within distance k is
-missed, and pairs further apart are filtered out by the measurement.
-
-A query longer than the longest key plus k cannot match anything and is not expanded.
+Cut a key into one piece more than edits are allowed: each edit spoils at most one piece, so
+one stands unchanged in every close string, shifted by at most as many characters as there are
+edits. Pieces of keys meet equal parts of queries in an equi-join, and only the pairs that meet
+are measured with Spark's own ``levenshtein``. So no close pair is missed. A key has
+``max_distance`` + 1 pieces and a query a fixed number of parts, however long they are.
 """
 
 from __future__ import annotations
@@ -16,39 +13,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def deletion_variants(text: Column, max_deletions: int) -> Column:
-    """Array of the strings obtained from ``text`` by deleting up to ``max_deletions``
-    characters (``text`` itself included). Supports 0, 1 or 2 deletions."""
-    if max_deletions not in (0, 1, 2):
-        raise ValueError("only up to two deletions are supported")
+def _piece(length: Column, number: Column, pieces: int) -> tuple[Column, Column]:
+    """Where a piece of a string of this length begins (from 0) and ends."""
+    cut = lambda i: F.floor(i * length / pieces).cast("int")
+    return cut(number), cut(number + 1)
+
+
+def key_pieces(text: Column, max_distance: int) -> Column:
+    """Array of (length of the text, number of the piece, piece)."""
+
+    def piece(number: Column) -> Column:
+        begin, end = _piece(F.length(text), number, max_distance + 1)
+        return F.struct(F.length(text).alias("length"), number.alias("number"), F.substring(text, begin + 1, end - begin).alias("piece"))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(max_distance)), piece)
+
+
+def query_parts(text: Column, max_distance: int) -> Column:
+    """Array of all (length, number, piece) that a key within ``max_distance`` may share."""
     n = F.length(text)
-    positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-
-    def drop_one(s: Column, i: Column) -> Column:
-        return F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, n))
-
-    variants = F.array(text)
-    if max_deletions >= 1:
-        one = F.transform(positions, lambda i: drop_one(text, i))
-        variants = F.concat(variants, one)
-    if max_deletions >= 2:
-
-        def drop_two(i: Column, j: Column) -> Column:
-            # Delete positions i < j: keep [1, i), (i, j), (j, n].
-            return F.concat(
-                F.substring(text, F.lit(1), i - 1),
-                F.substring(text, i + 1, j - i - 1),
-                F.substring(text, j + 1, n),
-            )
-
-        two = F.flatten(
-            F.transform(
-                positions,
-                lambda i: F.transform(F.filter(positions, lambda j: j > i), lambda j: drop_two(i, j)),
-            )
+    shifts = F.sequence(F.lit(-max_distance), F.lit(max_distance))
+
+    def parts(length: Column, number: Column) -> Column:
+        begin, end = _piece(length, number, max_distance + 1)
+        inside = F.filter(shifts, lambda s: (begin + s >= 0) & (end + s <= n))
+        return F.transform(
+            inside,
+            lambda s: F.struct(length.alias("length"), number.alias("number"), F.substring(text, begin + s + 1, end - begin).alias("piece")),
         )
-        variants = F.concat(variants, two)
-    return F.array_distinct(variants)
+
+    numbers = F.sequence(F.lit(0), F.lit(max_distance))
+    lengths = F.sequence(F.greatest(n - max_distance, F.lit(0)), n + max_distance)
+    return F.array_distinct(F.flatten(F.transform(lengths, lambda length: F.flatten(F.transform(numbers, lambda i: parts(length, i))))))
 
 
 def nearest_within(
@@ -62,22 +58,10 @@ def nearest_within(
     ``queries`` has (query, query_form) and ``keys`` has (key, key_form); distances are
     measured between the forms. Returns (query, key, distance).
     """
-    longest = keys.agg(F.max(F.length("key_form")).alias("m")).scalar()
-    q = (
-        queries.where(F.length("query_form") <= longest + max_distance)
-        .select("query", "query_form", F.explode(deletion_variants(F.col("query_form"), max_distance)).alias("v"))
-    )
-    k = keys.select("key", "key_form", F.explode(deletion_variants(F.col("key_form"), max_distance)).alias("v"))
-    pairs = (
-        q.join(k, "v")
-        .where(F.abs(F.length("query_form") - F.length("key_form")) <= max_distance)
-        .select("query", "query_form", "key", "key_form")
-        .distinct()
-    )
-    measured = pairs.withColumn(
-        "distance", F.levenshtein("query_form", "key_form", max_distance)
-    ).where((F.col("distance") >= 0) & (F.col("distance") <= max_distance))
-    best = measured.groupBy("query").agg(
-        F.min(F.struct("distance", "key")).alias("b")
-    )
+    q = queries.select("query", "query_form", F.explode(query_parts(F.col("query_form"), max_distance)).alias("shared"))
+    k = keys.select("key", "key_form", F.explode(key_pieces(F.col("key_form"), max_distance)).alias("shared"))
+    distance = F.levenshtein("query_form", "key_form", max_distance)
+    # Pairs that meet in several pieces are measured each time, which is cheaper than a shuffle.
+    measured = q.join(k, "shared").withColumn("distance", distance).where("distance >= 0")
+    best = measured.groupBy("query").agg(F.min(F.struct("distance", "key")).alias("b"))
     return best.select("query", F.col("b.key").alias("key"), F.col("b.distance").cast("int").alias("distance"))
