@@ -3,7 +3,9 @@
 Known shapes are found by patterns. Beside them, every long string that mixes letters and
 digits is a candidate. A window slides along it, and the Shannon entropy of its characters
 follows from running counts, with a threshold for each character class. Hex digits may have
-either case. Strings of an allow-list and those that overlap a known shape are passed over.
+either case. Paths and names made of words can be as rich in characters, but change seldom between
+letters, digits and cases, so a window also needs a number of such changes. Strings of an
+allow-list and those that overlap a known shape are passed over.
 
 Spans count code points, ends exclusive. All steps are built-in functions on one row each.
 
@@ -13,7 +15,7 @@ Defined results: NULL and empty texts have no spans; repeated rows are each scan
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,15 +43,23 @@ SHAPES = (
 
 @dataclass(frozen=True)
 class RandomClass:
-    """Windows of ``window`` characters of an alphabet, random from ``bits`` bits a character."""
+    """Windows of ``window`` characters of an alphabet, random from ``bits`` bits a character.
+
+    Runs of digits, of capitals and of small letters with their capital are pieces; at least
+    ``pieces`` of them begin in a random window.
+    """
 
     alphabet: str
     window: int
     bits: float
+    pieces: int = 0
 
 
 HEX = RandomClass("0123456789abcdef", 20, 2.9)
-BASE64 = RandomClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=", 20, 3.7)
+BASE64 = RandomClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=", 20, 3.7, 6)
+#: Capitals and digits without separators are hardly ever words.
+BASE32 = RandomClass("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 20, 3.7)
+PIECE_START = r"(?<![A-Za-z])[a-z]|(?<![A-Z])[A-Z]|[A-Z](?=[a-z])|(?<![0-9])[0-9]"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 #: Random-looking strings that are no secrets: content hashes in links, UUIDs, sequences, samples.
 ALLOWED = (
@@ -59,21 +69,45 @@ ALLOWED = (
 )
 
 
+#: Matches that are placed together; longer lists are copied too often.
+PLACED = 256
+
+
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def located(text: Column, pattern: str) -> Column:
     """Every match of a pattern, left to right: (start, match)."""
+    none = F.array().cast("array<struct<start:int,match:string>>")
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    none = F.array().cast("array<struct<start:int,match:string>>")
-    walked = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), matches.alias("match")),
-        F.struct(F.lit(0).alias("at"), none.alias("found")),
-        lambda s, m: F.struct(
-            (s["at"] + m["gap"] + F.coalesce(F.length(m["match"]), F.lit(0))).alias("at"),
-            F.when(m["match"].isNull(), s["found"]).otherwise(F.array_append(s["found"], F.struct((s["at"] + m["gap"]).alias("start"), m["match"].alias("match")))).alias("found"),
-        ),
-        lambda s: s["found"],
-    )
-    return F.when(F.size(matches) > 0, walked).otherwise(none)
+    # What follows the last match is a gap without a match.
+    steps = F.arrays_zip(gaps.alias("gap"), matches.alias("match"))
+    width = lambda m: m["gap"] + F.coalesce(F.length(m["match"]), F.lit(0))
+
+    def in_parts(steps: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / PLACED).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(steps, i * PLACED + 1, F.lit(PLACED)))
+
+    def begins(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda at, m: at + width(m)))
+        return F.aggregate(sizes, F.array(F.lit(0)), lambda found, size: F.array_append(found, F.element_at(found, -1) + size))
+
+    def walk(part: Column, begin: Column) -> Column:
+        return F.aggregate(
+            part,
+            F.struct(begin.alias("at"), none.alias("found")),
+            lambda s, m: F.struct(
+                (s["at"] + width(m)).alias("at"),
+                F.when(m["match"].isNull(), s["found"]).otherwise(F.array_append(s["found"], F.struct((s["at"] + m["gap"]).alias("start"), m["match"].alias("match")))).alias("found"),
+            ),
+            lambda s: s["found"],
+        )
+
+    placed = named(named(steps, in_parts), lambda parts: F.flatten(F.zip_with(parts, F.slice(begins(parts), F.lit(1), F.size(parts)), walk)))
+    return F.when(F.size(matches) > 0, placed).otherwise(none)
 
 
 def shape_spans(text: Column, shape: Shape, rank: int) -> Column:
@@ -82,45 +116,47 @@ def shape_spans(text: Column, shape: Shape, rank: int) -> Column:
 
 
 def highest_entropy(string: Column, kind: RandomClass) -> Column:
-    """Bits a character of the most random window that holds only the alphabet; 0 if none.
+    """Bits a character of the most random window that holds only the alphabet and enough
+    pieces; 0 if none.
 
     The entropy of a window is log2(w) - sum(c * log2(c)) / w over the counts c. A step
     changes two counts, so the sum changes by two terms.
     """
     size = len(kind.alphabet)
-    code = lambda at: F.instr(F.lit(kind.alphabet), F.substring(string, at, F.lit(1)))
     term = lambda c: F.when(c > 1, c * F.log2(c.cast("double"))).otherwise(0.0)
 
-    def changed(state: Column, at: Column, by: int) -> Column:
-        """Counts and sum after a character joins or leaves; others are counted apart."""
-        c = code(at)
-        old = F.coalesce(F.get(state["counts"], c - 1), F.lit(0))
-        counts = F.transform(state["counts"], lambda n, i: F.when(i == c - 1, n + by).otherwise(n))
-        return F.struct(
-            F.when(c > 0, counts).otherwise(state["counts"]).alias("counts"),
-            F.when(c > 0, state["sum"] + term(old + by) - term(old)).otherwise(state["sum"]).alias("sum"),
-            F.when(c > 0, state["others"]).otherwise(state["others"] + by).alias("others"),
-            state["best"].alias("best"),
-        )
+    def of_marked(marked: Column) -> Column:
+        """``marked`` is the string with "!" where pieces begin."""
+        code = lambda at: F.instr(F.lit(kind.alphabet), F.substring(string, at, F.lit(1)))
+        begins = lambda at: (F.substring(marked, at, F.lit(1)) == "!").cast("int")
 
-    def step(state: Column, at: Column) -> Column:
-        # A one-element array names the new state, so that it is worked out once.
-        joined = F.transform(F.array(changed(state, at, 1)), lambda s: F.when(at > kind.window, changed(s, at - kind.window, -1)).otherwise(s))
-        return F.element_at(
-            F.transform(
-                joined,
-                lambda s: F.struct(
-                    s["counts"].alias("counts"),
-                    s["sum"].alias("sum"),
-                    s["others"].alias("others"),
-                    F.when((at >= kind.window) & (s["others"] == 0), F.greatest(s["best"], F.lit(math.log2(kind.window)) - s["sum"] / kind.window)).otherwise(s["best"]).alias("best"),
-                ),
-            ),
-            1,
-        )
+        def changed(state: Column, at: Column, by: int) -> Column:
+            """Counts and sum after a character joins or leaves; others are counted apart."""
+            c = code(at)
+            old = F.coalesce(F.get(state["counts"], c - 1), F.lit(0))
+            counts = F.transform(state["counts"], lambda n, i: F.when(i == c - 1, n + by).otherwise(n))
+            return F.struct(
+                F.when(c > 0, counts).otherwise(state["counts"]).alias("counts"),
+                F.when(c > 0, state["sum"] + term(old + by) - term(old)).otherwise(state["sum"]).alias("sum"),
+                F.when(c > 0, state["others"]).otherwise(state["others"] + by).alias("others"),
+                (state["pieces"] + by * begins(at)).alias("pieces"),
+                state["best"].alias("best"),
+            )
+
+        def judged(s: Column, at: Column) -> Column:
+            counts = (at >= kind.window) & (s["others"] == 0) & (s["pieces"] >= kind.pieces)
+            bits = F.lit(math.log2(kind.window)) - s["sum"] / kind.window
+            return F.struct(*[s[c].alias(c) for c in ("counts", "sum", "others", "pieces")], F.when(counts, F.greatest(s["best"], bits)).otherwise(s["best"]).alias("best"))
+
+        def step(state: Column, at: Column) -> Column:
+            moved = named(changed(state, at, 1), lambda s: F.when(at > kind.window, changed(s, at - kind.window, -1)).otherwise(s))
+            return named(moved, lambda s: judged(s, at))
+
+        zero = F.lit(0)
+        start = F.struct(F.array_repeat(zero, size).alias("counts"), F.lit(0.0).alias("sum"), zero.alias("others"), zero.alias("pieces"), F.lit(0.0).alias("best"))
+        return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step, lambda s: s["best"])
 
-    start = F.struct(F.array_repeat(F.lit(0), size).alias("counts"), F.lit(0.0).cast("double").alias("sum"), F.lit(0).alias("others"), F.lit(0.0).cast("double").alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step, lambda s: s["best"])
+    return named(F.regexp_replace(string, PIECE_START, "!"), of_marked)
 
 
 def random_spans(text: Column, known: Column, allowed: Sequence[str], rank: int) -> Column:
@@ -129,7 +165,10 @@ def random_spans(text: Column, known: Column, allowed: Sequence[str], rank: int)
         fine = F.exists(known, lambda k: (k["start"] < end) & (k["end"] > m["start"]))
         for pattern in allowed:
             fine |= m["match"].rlike(pattern)
-        return ~fine & ((highest_entropy(F.lower(m["match"]), HEX) >= HEX.bits) | (highest_entropy(m["match"], BASE64) >= BASE64.bits))
+        random = highest_entropy(F.lower(m["match"]), HEX) >= HEX.bits
+        for kind in (BASE32, BASE64):
+            random |= highest_entropy(m["match"], kind) >= kind.bits
+        return ~fine & random
 
     found = F.filter(located(text, CANDIDATE), suspicious)
     return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), F.lit("random").alias("kind"), (m["start"] + F.length(m["match"])).alias("end")))
