@@ -15,7 +15,11 @@ from viewsight.operators.timeline import last_known
 from viewsight.plans import journeys as J
 from viewsight.plans import journeys_sql as S
 
-CASES = [(J.household_interests_at, S.HOUSEHOLD_INTERESTS), (J.search_sessions_at, S.SEARCH_SESSIONS)]
+CASES = [
+    (J.household_interests_at, S.HOUSEHOLD_INTERESTS),
+    (J.search_sessions_at, S.SEARCH_SESSIONS),
+    (J.peak_search_rate_at, S.PEAK_SEARCH_RATE),
+]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
@@ -87,3 +91,22 @@ def test_reformulations_match_plain_python(spark, request, folder):
     want = {(a, b, len(users), len(set(users)), totals[a]) for (a, b), users in changes.items()}
     rows = J.search_reformulations_at(spark, data_dir).collect()
     assert len(rows) == len(want) and {tuple(r) for r in rows} == want
+
+
+def test_a_span_ends_before_the_same_moment_of_the_next_hour(spark):
+    at = lambda hour, minute, second=0, micro=0: dt.datetime(2024, 3, 31, hour, minute, second, micro)
+    times = {
+        "edge": [at(1, 30), at(2, 30)],
+        "just inside": [at(1, 30), at(2, 29, 59, 999_999)],
+        "midnight": [dt.datetime(2024, 3, 30, 23, 50), at(0, 5), at(0, 5), at(0, 55)],
+        "later tie": [at(4, 0), at(4, 1), at(9, 0), at(9, 1)],
+    }
+    rows = [(f"{u}{i}", u, "k", "enter", t) for u, ts in times.items() for i, t in enumerate(ts)]
+    table = spark.createDataFrame(rows * 2, "event_id string, user_id string, keyword string, action string, event_time timestamp_ntz")
+    got = {r.user_id: (r.n_searches, r.n_peak, r.peak_start) for r in J.peak_search_rate(table).collect()}
+    assert got == {
+        "edge": (2, 1, at(1, 30)),
+        "just inside": (2, 2, at(1, 30)),
+        "midnight": (4, 3, dt.datetime(2024, 3, 30, 23, 50)),
+        "later tie": (4, 2, at(4, 0)),
+    }

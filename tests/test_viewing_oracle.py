@@ -12,6 +12,7 @@ CASES = [
     (V.classify_apps_at, S.CLASSIFY_APPS),
     (V.clean_viewing_at, S.CLEAN_VIEWING),
     (V.clean_viewing_lenient_at, S.CLEAN_VIEWING_LENIENT),
+    (V.unbound_viewing_at, S.UNBOUND_VIEWING),
     (V.usage_by_type_at, S.USAGE_BY_TYPE),
     (V.fading_contracts_at, S.FADING_CONTRACTS),
     (V.most_watched_at, S.MOST_WATCHED),

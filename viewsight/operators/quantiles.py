@@ -120,3 +120,38 @@ def exact_quantiles(
         ],
         F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias(count_name),
     )
+
+
+def exact_quantiles_by(
+    df: DataFrame, group: str, column: str, probs: Sequence[float], names: Sequence[str], accuracy: int = DEFAULT_ACCURACY
+) -> DataFrame:
+    """``exact_quantiles`` for each value of ``group``; groups without values have no row.
+
+    The brackets of all groups are broadcast, so ``group`` must have few values by its nature,
+    as the days of a month have.
+    """
+    values = df.select(group, F.col(column).alias("x")).where("x is not null")
+    margin = 3.0 / accuracy
+    ask = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    stats = values.groupBy(group).agg(F.count("*").alias("n"), F.percentile_approx("x", ask, accuracy).alias("q"))
+    brackets = [
+        F.struct(
+            F.lit(i).alias("i"),
+            F.col("q")[2 * i].alias("low"),
+            F.col("q")[2 * i + 1].alias("high"),
+            F.ceil(F.lit(p) * F.col("n")).alias("k"),
+        )
+        for i, p in enumerate(probs)
+    ]
+    brackets = stats.select(group, F.explode(F.array(*brackets)).alias("b")).select(group, "b.*")
+    # Values below a bracket are only counted, under a NULL.
+    counts = (
+        values.join(F.broadcast(brackets), group)
+        .where("x <= high")
+        .groupBy(group, "i", "k", F.when(F.col("x") >= F.col("low"), F.col("x")).alias("v"))
+        .agg(F.count("*").alias("c"))
+    )
+    upwards = Window.partitionBy(group, "i").orderBy(F.col("v").asc_nulls_first())
+    reached = counts.withColumn("run", F.sum("c").over(upwards)).where("v is not null and run >= k")
+    found = [F.min(F.when(F.col("i") == i, F.col("v"))).cast("double").alias(name) for i, name in enumerate(names)]
+    return reached.groupBy(group).agg(*found)

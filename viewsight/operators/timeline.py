@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def hour_of(time: str) -> Column:
+def hour_of(time: str | Column) -> Column:
     """The clock hour of a timestamp without time zone, whatever the session's zone."""
     return F.struct(F.to_date(time).alias("day"), F.hour(time).alias("hour"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewsight.config import DEFAULT, AnalysisConfig
 from viewsight.functions import columns as C
 from viewsight.operators.dedupe import drop_copies
-from viewsight.operators.timeline import last_known
+from viewsight.operators.timeline import hour_of, last_known
 from viewsight.plans.search import clean_search, dictionary_genre, in_periods, lookup_genre, with_normalized_keywords
 from viewsight.sources.readers import contract_users_at, keyword_dictionary_at, search_logs_at, zoned_timestamps
 
@@ -97,6 +97,31 @@ def search_reformulations(searches: DataFrame) -> DataFrame:
     return changes.join(totals, "keyword_from").select("keyword_from", "keyword_to", "n_changes", "n_users", "n_from")
 
 
+def peak_search_rate(searches: DataFrame) -> DataFrame:
+    """The most searches each user made within any 60 minutes, to find automated accounts.
+
+    A span starts at a search and ends before the moment 60 minutes later. Per user: searches in
+    all, the most in one span, and the start of the earliest span that holds so many.
+    """
+    moments = clean_search(searches).groupBy("user_id", "event_time").agg(F.count("*").alias("n"))
+    # A span reaches into the next clock hour at most. So spans are counted hour by hour, and each
+    # moment is also shown to the hour before its own.
+    hours = F.array(hour_of("event_time"), hour_of(F.col("event_time") - F.expr("INTERVAL '1' HOUR")))
+    shown = moments.select("*", F.posexplode(hours).alias("_earlier", "_hour"))
+    in_span = F.expr(
+        "sum(n) OVER (PARTITION BY user_id, _hour ORDER BY event_time"
+        " RANGE BETWEEN CURRENT ROW AND INTERVAL '59:59.999999' MINUTE TO SECOND FOLLOWING)"
+    )
+    busiest = F.min(F.struct((-F.col("n_span")).alias("minus"), "event_time"))
+    return (
+        shown.withColumn("n_span", in_span)
+        .where("_earlier = 0")
+        .groupBy("user_id")
+        .agg(F.sum("n").alias("n_searches"), busiest.alias("b"))
+        .select("user_id", "n_searches", (-F.col("b.minus")).alias("n_peak"), F.col("b.event_time").alias("peak_start"))
+    )
+
+
 def household_interests_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return household_interests(
         search_logs_at(spark, data_dir), keyword_dictionary_at(spark, data_dir), contract_users_at(spark, data_dir)
@@ -109,3 +134,7 @@ def search_sessions_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_reformulations_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_reformulations(search_logs_at(spark, data_dir))
+
+
+def peak_search_rate_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zoned_timestamps(peak_search_rate(search_logs_at(spark, data_dir)))

@@ -39,3 +39,16 @@ SELECT user_id, MIN(datetime) AS session_start, MAX(datetime) AS session_end, CO
   COUNT(*) FILTER (WHERE category = 'quit') AS n_quits
 FROM numbered GROUP BY user_id, visit
 """
+
+PEAK_SEARCH_RATE = """
+WITH kept AS (
+  SELECT DISTINCT ON (eventID) user_id, datetime FROM search_logs
+  WHERE category = 'enter' AND user_id IS NOT NULL AND keyword IS NOT NULL
+), spans AS (
+  SELECT user_id, datetime, COUNT(*) OVER (
+    PARTITION BY user_id ORDER BY datetime RANGE BETWEEN CURRENT ROW AND INTERVAL '59 minutes 59.999999 seconds' FOLLOWING
+  ) AS n FROM kept
+)
+SELECT user_id, COUNT(*) AS n_searches, MAX(n) AS n_peak, arg_min(datetime, (-n, datetime)) AS peak_start
+FROM spans GROUP BY user_id
+"""

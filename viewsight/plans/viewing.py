@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewsight.config import DEFAULT, AnalysisConfig
@@ -58,6 +58,28 @@ def clean_viewing(
     )
 
 
+def unbound_viewing(views: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Valid watch time on boxes without a contract, with the contract the box is bound to next.
+
+    The contract is that of the box's earliest record with a real contract on the same day or
+    later, ties to the smallest code. It is NULL for a box that is never bound, or not known.
+    """
+    real = C.is_real_contract("contract")
+    usable = C.is_mapped_app("app_name", config) & (F.col("total_duration") >= 0)
+    docs = (
+        views.where(~real & usable)
+        .select("doc_id", "mac", C.content_type("app_name", config).alias("type"), "total_duration", "log_date")
+        .transform(drop_copies, "doc_id")
+    )
+    # One row per box and day, so the window grows with the days of the log, not with its records.
+    days = views.where("mac is not null").groupBy("mac", "log_date").agg(F.min(F.when(real, F.col("contract"))).alias("bound"))
+    from_here = Window.partitionBy("mac").orderBy(F.col("log_date").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    bindings = days.select("mac", "log_date", F.last("bound", ignorenulls=True).over(from_here).alias("contract"))
+    return docs.join(bindings.where("contract is not null"), ["mac", "log_date"], "left").select(
+        "doc_id", "contract", "type", "total_duration", "log_date"
+    )
+
+
 def usage_by_type(views: DataFrame, config: AnalysisConfig = DEFAULT, lenient: bool = False) -> DataFrame:
     """Total watch time per (contract, type) over the valid records."""
     return (
@@ -383,6 +405,10 @@ def clean_viewing_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_viewing(view_logs_at(spark, data_dir))
 
 
+def unbound_viewing_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unbound_viewing(view_logs_at(spark, data_dir))
+
+
 def clean_viewing_lenient_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_viewing(view_logs_at(spark, data_dir), lenient=True)
 

@@ -224,3 +224,48 @@ SELECT d.contract, d.days_first_half, d.last_day, d.total_duration,
 FROM month_days d, month_bounds b
 WHERE d.days_first_half > 0 AND d.days_second_half = 0
 """
+
+UNBOUND_VIEWING = VIEW_DOCS + """, boxes AS (
+  SELECT _source.Mac AS mac, _source.Contract AS contract, log_date FROM view_logs
+  WHERE _source.Contract IS NOT NULL AND _source.Contract <> '0'
+), unbound AS (
+  SELECT DISTINCT ON (t.doc_id) t.*, v._source.Mac AS mac FROM typed t JOIN view_logs v ON v._id = t.doc_id
+  WHERE t.type <> 'Error' AND t.total_duration >= 0 AND COALESCE(t.contract, '0') = '0'
+)
+SELECT doc_id, (
+    SELECT b.contract FROM boxes b WHERE b.mac = u.mac AND b.log_date >= u.log_date
+    ORDER BY b.log_date, b.contract LIMIT 1
+  ) AS contract, type, total_duration, log_date
+FROM unbound u
+"""
+
+ENGAGEMENT_HISTORY = VIEW_DOCS + """, calendar AS (
+  SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2024-04-01', DATE '2024-04-30', INTERVAL 1 DAY) t(d)
+), daily AS (
+  SELECT t.contract, t.log_date, COUNT(*) AS n, SUM(c.total_duration) AS total
+  FROM typed t LEFT JOIN clean c ON c.doc_id = t.doc_id
+  WHERE t.contract IS NOT NULL AND t.contract <> '0' AND t.log_date BETWEEN DATE '2024-04-01' AND DATE '2024-04-30'
+  GROUP BY ALL
+), so_far AS (
+  SELECT k.day, d.contract, COUNT(*) AS days, SUM(d.total) AS total
+  FROM calendar k JOIN daily d ON d.log_date <= k.day GROUP BY ALL
+), day_bounds AS (
+  SELECT day, MAX(total) FILTER (WHERE pos = ceil(0.25 * n)) AS q1, MAX(total) FILTER (WHERE pos = ceil(0.75 * n)) AS q3
+  FROM (SELECT day, total, row_number() OVER (PARTITION BY day ORDER BY total) AS pos, COUNT(*) OVER (PARTITION BY day) AS n
+        FROM so_far WHERE total IS NOT NULL) GROUP BY day
+), day_bands AS (
+  SELECT s.*, CASE WHEN s.total IS NULL THEN NULL WHEN s.total < b.q1 THEN 'lower'
+    WHEN s.total > b.q3 THEN 'upper' ELSE 'middle' END AS band
+  FROM so_far s LEFT JOIN day_bounds b USING (day)
+), states AS (
+  SELECT *, CASE WHEN band = 'lower' THEN CASE WHEN days <= 15 THEN 'low' ELSE 'medium' END
+    WHEN band IS NOT NULL THEN CASE WHEN days <= 10 THEN 'medium' ELSE 'high' END END AS tier
+  FROM day_bands
+), runs AS (
+  SELECT *, row_number() OVER (PARTITION BY contract ORDER BY day)
+    - row_number() OVER (PARTITION BY contract, band, tier ORDER BY day) AS run FROM states
+)
+SELECT contract, MIN(day) AS valid_from, NULLIF(MAX(day), DATE '2024-04-30') AS valid_to,
+  band AS usage_band, tier AS engagement_tier
+FROM runs GROUP BY contract, band, tier, run
+"""
