@@ -27,14 +27,19 @@ def normalize_one(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", text).lower().split())
 
 
-def fold_one(text: str | None) -> str | None:
-    """Normalised text without accents: combining marks dropped after NFD, 'đ' as 'd'."""
+def plain_one(text: str | None) -> str | None:
+    """Normalised text without accents, left decomposed: no combining marks, 'đ' as 'd'."""
     norm = normalize_one(text)
     if norm is None:
         return None
     decomposed = unicodedata.normalize("NFD", norm)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return unicodedata.normalize("NFC", stripped.replace("đ", "d"))
+    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).replace("đ", "d")
+
+
+def fold_one(text: str | None) -> str | None:
+    """``plain_one`` with the characters composed again, so that each counts as one."""
+    plain = plain_one(text)
+    return None if plain is None else unicodedata.normalize("NFC", plain)
 
 
 @pandas_udf(StringType())
@@ -45,3 +50,8 @@ def normalize_keyword(s: pd.Series) -> pd.Series:
 @pandas_udf(StringType())
 def fold_keyword(s: pd.Series) -> pd.Series:
     return s.map(fold_one, na_action="ignore")
+
+
+@pandas_udf(StringType())
+def plain_keyword(s: pd.Series) -> pd.Series:
+    return s.map(plain_one, na_action="ignore")
