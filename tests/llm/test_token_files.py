@@ -3,11 +3,14 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from viewsight.llm import token_files
+from viewsight.llm.arrays import text_blocks
 from viewsight.llm.packing import BLOCK, pack, unpack
 from viewsight.llm.token_files import read_token_files, token_stream, tokenizer_json, write_token_files
 
@@ -54,3 +57,14 @@ def test_special_tokens_have_a_case(spark, texts):
     for r in rows.collect():
         ids = [*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
         assert r.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+@pytest.mark.parametrize("remembered", [0, 3, 1 << 21])
+def test_remembered_words_keep_their_ids(monkeypatch, remembered):
+    monkeypatch.setattr(token_files, "REMEMBERED", remembered)
+    encoder, tokenizer = token_files.WordEncoder(tokenizer_json()), Tokenizer.from_str(tokenizer_json())
+    for batch in (["one two", "", "Two three"], ["three one four", "5 6 7"], ["four", "zero one two three " * 3], [""]):
+        for texts in text_blocks(pa.array(batch)):
+            ids, sizes = encoder.encode(texts, 1)
+            want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in batch[texts.first : texts.first + len(texts)]]
+            assert sizes.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])

@@ -30,8 +30,8 @@ from viewsight.llm.stored import fresh_folder
 
 END_ID = 1
 RECORD_IDS = 1 << 19
-#: Words whose tokens a task remembers.
-REMEMBERED = 1 << 19
+#: Words whose tokens a Python worker remembers, from one task to the next: some 70 MB.
+REMEMBERED = 1 << 21
 
 RECORD = (
     "part int, start bigint, n_ids bigint, doc_ids array<bigint>, n_tokens array<bigint>, words binary, block_words binary"
@@ -57,18 +57,25 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        """Known words by hash, and where their ids lie in ``table``."""
-        self.hash, self.begin, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        """Known words by ascending hash, and where their ids lie in ``table``."""
+        self.hash, self.begin, self.length = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint32)
         self.table = np.zeros(0, np.uint32)
 
+    def knows(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.hash, hashes)
+        known = at < len(self.hash)
+        known[known] = self.hash[at[known]] == hashes[known]
+        return known
+
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words, given with their ascending hashes."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         length = np.fromiter(map(len, found), np.int64, len(found))
         begin = np.cumsum(length) - length + len(self.table)
+        at = np.searchsorted(self.hash, hashes)
         self.table = np.concatenate([self.table, np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))])
-        order = np.argsort(all_of_them := np.concatenate([self.hash, hashes]))
-        self.hash = all_of_them[order]
-        self.begin, self.length = np.concatenate([self.begin, begin])[order], np.concatenate([self.length, length])[order]
+        self.hash = np.insert(self.hash, at, hashes)
+        self.begin, self.length = np.insert(self.begin, at, begin), np.insert(self.length, at, length)
 
     def tell_apart(self, words: Words, data: bytes) -> None:
         """Give words that hold a special token, in any case, a hash of their exact bytes."""
@@ -89,12 +96,12 @@ class WordEncoder:
         distinct, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.hash) > REMEMBERED:
             self.forget()
-        new = ~np.isin(distinct, self.hash, assume_unique=True)
+        new = ~self.knows(distinct)
         self.learn(distinct[new], [data[words.start[i] : words.end[i]].decode("utf-8", "replace") for i in first[new].tolist()])
         at = np.searchsorted(self.hash, distinct)
         # The end id is one more entry, put after the words of each text.
         table = np.append(self.table, np.uint32(end_id))
-        begin, length = np.append(self.begin[at], len(self.table)), np.append(self.length[at], 1)
+        begin, length = (np.append(v[at].astype(np.int64), end) for v, end in ((self.begin, len(self.table)), (self.length, 1)))
         entry = np.insert(which, words.offsets[1:], len(distinct))
         counts = length[entry]
         total = np.concatenate([[0], np.cumsum(counts)])
@@ -105,10 +112,13 @@ class WordEncoder:
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every document with a tokenizer (its JSON) and write the ordered files."""
-    held = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # A Python worker keeps this dictionary while it lives, and in it the words that it has encoded.
+    held = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = WordEncoder(held.value), TaskContext.get().partitionId(), 0
+        kept, part, start = held.value, TaskContext.get().partitionId(), 0
+        encoder = kept.get("encoder") or WordEncoder(kept["tokenizer"])
+        kept["encoder"] = encoder
         ids, sizes, names, waiting = [], [], [], 0
 
         def record() -> pa.RecordBatch:
