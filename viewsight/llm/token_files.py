@@ -30,6 +30,8 @@ from viewsight.llm.stored import fresh_folder
 
 END_ID = 1
 RECORD_IDS = 1 << 19
+#: Bytes of text encoded together.
+TEXT_BYTES = 1 << 21
 #: Words whose tokens a Python worker remembers, from one task to the next: some 70 MB.
 REMEMBERED = 1 << 21
 
@@ -59,21 +61,18 @@ class WordEncoder:
     def forget(self) -> None:
         """Known words by ascending hash, and where their ids lie in ``table``."""
         self.hash, self.begin, self.length = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint32)
-        self.table = np.zeros(0, np.uint32)
-
-    def knows(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.hash, hashes)
-        known = at < len(self.hash)
-        known[known] = self.hash[at[known]] == hashes[known]
-        return known
+        self.table, self.used = np.zeros(1, np.uint32), 0
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode new words, given with their ascending hashes."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         length = np.fromiter(map(len, found), np.int64, len(found))
-        begin = np.cumsum(length) - length + len(self.table)
+        begin = np.cumsum(length) - length + self.used
         at = np.searchsorted(self.hash, hashes)
-        self.table = np.concatenate([self.table, np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))])
+        before, self.used = self.used, self.used + int(length.sum())
+        if self.used > len(self.table):
+            self.table = np.concatenate([self.table, np.zeros(self.used, np.uint32)])
+        self.table[before : self.used] = np.fromiter(chain.from_iterable(found), np.uint32, self.used - before)
         self.hash = np.insert(self.hash, at, hashes)
         self.begin, self.length = np.insert(self.begin, at, begin), np.insert(self.length, at, length)
 
@@ -96,17 +95,19 @@ class WordEncoder:
         distinct, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.hash) > REMEMBERED:
             self.forget()
-        new = ~self.knows(distinct)
+        at = np.searchsorted(self.hash, distinct)
+        new = at == len(self.hash)
+        new[~new] = self.hash[at[~new]] != distinct[~new]
         self.learn(distinct[new], [data[words.start[i] : words.end[i]].decode("utf-8", "replace") for i in first[new].tolist()])
         at = np.searchsorted(self.hash, distinct)
-        # The end id is one more entry, put after the words of each text.
-        table = np.append(self.table, np.uint32(end_id))
-        begin, length = (np.append(v[at].astype(np.int64), end) for v, end in ((self.begin, len(self.table)), (self.length, 1)))
+        # One more entry, of a single id, stands after the words of each text: the end id.
+        begin, length = (np.append(v[at].astype(np.int64), end) for v, end in ((self.begin, 0), (self.length, 1)))
         entry = np.insert(which, words.offsets[1:], len(distinct))
         counts = length[entry]
         total = np.concatenate([[0], np.cumsum(counts)])
-        ids = table[np.repeat(begin[entry] - total[:-1], counts) + np.arange(total[-1])]
+        ids = self.table[np.repeat(begin[entry] - total[:-1], counts) + np.arange(total[-1])]
         ends = total[words.offsets[1:] + np.arange(1, len(texts) + 1)]
+        ids[ends - 1] = end_id
         return ids, np.diff(ends, prepend=0)
 
 
@@ -129,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             return pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(columns, types)], [f.split()[0] for f in RECORD.split(", ")])
 
         for batch in batches:
-            for texts in text_blocks(batch.column("text")):
+            for texts in text_blocks(batch.column("text"), TEXT_BYTES):
                 found, size = encoder.encode(texts, end_id)
                 ids.append(found)
                 sizes.append(size)
