@@ -1,10 +1,13 @@
 """Removed bytes equal those of a plain search over all strings, on made-up texts."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from viewsight.llm.repeats import without_repeats
+from viewsight.llm.repeats import PIECE, compare, without_repeats
 
 
 def plain(texts, length):
@@ -45,3 +48,23 @@ def test_equals_plain_search(spark, common):
     for r in found:
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == expected[r.doc_id], r.doc_id
     assert without_repeats(docs.where("false")).count() == 0
+
+
+def test_comparing_many_pieces_takes_little_memory():
+    rng, per_batch = np.random.default_rng(5), 5_000
+
+    def batches():
+        for i in range(0, 100_000, per_batch):
+            row = np.arange(i, i + per_batch)
+            pieces = [rng.bytes(120) for _ in range(per_batch // 2)]
+            columns = [np.full(per_batch, PIECE, np.int8), row // 2, row % 2, row * 0, row * 0, row * 0 + 120]
+            both = pa.array([p for p in pieces for _ in range(2)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), both], ["kind", "place", "doc_id", "version", "begin", "end", "piece"])
+
+    tracemalloc.start()
+    spans = list(compare(batches(), 100))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    found = [tuple(s.values()) for batch in spans for s in batch.to_pylist()]
+    assert found == [(1, 0, 0, 120)] * 50_000
+    assert most < 200 << 20

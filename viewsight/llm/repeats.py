@@ -38,8 +38,8 @@ ANCHOR_BITS = 1 << 26
 COMMON = 10_000
 #: Bits of a place in a block; the others order the pieces.
 PLACE_BITS = np.uint64(28)
-#: Bytes of text pieces that are compared at a time.
-COMPARED_BYTES = 16 << 20
+#: Bytes of text pieces that are compared at a time. Comparing takes some 30 times as much memory.
+COMPARED_BYTES = 2 << 20
 #: What an exchanged row holds: a piece of text at an anchor, one string, or a known repeat.
 PIECE, STRING, REPEAT = 0, 1, 2
 EXCHANGED = "kind tinyint, place bigint, doc_id bigint, version bigint, begin bigint, end bigint, piece binary"
@@ -121,6 +121,38 @@ def compared_pieces(held: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(version[row]), pa.array(begin), pa.array(end)], SPAN)
 
 
+def compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Repeats among exchanged rows, which come in order of place, document and start."""
+    held, size = [], 0
+    earliest = None
+    for batch in batches:
+        kind = batch.column("kind").to_numpy()
+        yield batch.filter(pa.array(kind == REPEAT)).select(SPAN)
+
+        strings = batch.filter(pa.array(kind == STRING))
+        if strings.num_rows:
+            place, doc, begin = (strings.column(c).to_numpy() for c in ("place", "doc_id", "begin"))
+            if earliest is not None:
+                place, doc, begin = (np.append(e, c) for e, c in zip(earliest, (place, doc, begin)))
+            later = starts_later(place, doc, begin)
+            yield strings.filter(pa.array(later[len(later) - strings.num_rows :])).select(SPAN)
+            head = int(np.searchsorted(place, place[-1]))
+            earliest = place[head], doc[head], begin[head]
+
+        # An anchor's pieces are compared together: cut only where the anchor changes.
+        batch = batch.filter(pa.array(kind == PIECE))
+        if held and size > COMPARED_BYTES:
+            cut = int(np.searchsorted(batch.column("place").to_numpy(), held[-1].column("place")[-1].as_py(), "right"))
+            if cut < batch.num_rows:
+                yield compared_pieces([*held, batch.slice(0, cut)], length)
+                held, size, batch = [], 0, batch.slice(cut)
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.nbytes
+    if held:
+        yield compared_pieces(held, length)
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, common: int = COMMON) -> DataFrame:
     """(doc_id, version, spans) of the bytes to remove, from (doc_id, version, text)."""
 
@@ -174,38 +206,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, common: int = COMMON)
                 for kind, some, place in ((REPEAT, known, mix(string + begin.astype(np.uint64))), (STRING, ~known, string)):
                     yield rows(kind, place[some], of[some], begin[some], begin[some] + length)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        earliest = None
-        for batch in batches:
-            kind = batch.column("kind").to_numpy()
-            yield batch.filter(pa.array(kind == REPEAT)).select(SPAN)
-
-            strings = batch.filter(pa.array(kind == STRING))
-            if strings.num_rows:
-                place, doc, begin = (strings.column(c).to_numpy() for c in ("place", "doc_id", "begin"))
-                if earliest is not None:
-                    place, doc, begin = (np.append(e, c) for e, c in zip(earliest, (place, doc, begin)))
-                later = starts_later(place, doc, begin)
-                yield strings.filter(pa.array(later[len(later) - strings.num_rows :])).select(SPAN)
-                head = int(np.searchsorted(place, place[-1]))
-                earliest = place[head], doc[head], begin[head]
-
-            # An anchor's pieces are compared together: cut only where the anchor changes.
-            batch = batch.filter(pa.array(kind == PIECE))
-            if held and size > COMPARED_BYTES:
-                cut = int(np.searchsorted(batch.column("place").to_numpy(), held[-1].column("place")[-1].as_py(), "right"))
-                if cut < batch.num_rows:
-                    yield compared_pieces([*held, batch.slice(0, cut)], length)
-                    held, size, batch = [], 0, batch.slice(cut)
-            if batch.num_rows:
-                held.append(batch)
-                size += batch.nbytes
-        if held:
-            yield compared_pieces(held, length)
-
     exchanged = docs.mapInArrow(cut_out, EXCHANGED).repartition("place").sortWithinPartitions("place", "doc_id", "begin")
-    spans = exchanged.mapInArrow(compare, "doc_id bigint, version bigint, begin bigint, end bigint")
+    spans = exchanged.mapInArrow(lambda batches: compare(batches, length), "doc_id bigint, version bigint, begin bigint, end bigint")
     return spans.distinct().groupBy("doc_id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
