@@ -68,3 +68,27 @@ def test_remembered_words_keep_their_ids(monkeypatch, remembered):
             ids, sizes = encoder.encode(texts, 1)
             want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in batch[texts.first : texts.first + len(texts)]]
             assert sizes.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+
+
+def test_words_encoded_together_have_their_own_ids():
+    encoder, tokenizer = token_files.WordEncoder(tokenizer_json()), Tokenizer.from_str(tokenizer_json())
+    plain = ["one", "it's", "naïve,", "\u0301x", "a<|endoftext|>b", "日本語", "🙂"] * 40
+    for words, calls in ((plain, 1), (["\0"], 2), ([*plain, "a\0b", "\0\0"], 2), ([], 1)):
+        taken = []
+        ids_of = token_files.WordEncoder.ids_of
+        encoder.ids_of = lambda texts: taken.append(len(texts)) or ids_of(encoder, texts)
+        ids, sizes = encoder.ids_of_words(words)
+        want = [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        assert ids.tolist() == sum(want, []) and sizes.tolist() == list(map(len, want))
+        assert len(taken) == calls and taken[0] == -(-len(words) // token_files.TOGETHER)
+
+
+def test_reading_leaves_records_in_place(spark, tmp_path):
+    write_token_files(spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string"), str(tmp_path / "files"), tokenizer_json())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_token_files(spark, str(tmp_path / "files"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -33,6 +33,9 @@ RECORD_IDS = 1 << 19
 #: Words whose tokens a Python worker remembers, from one task to the next: some 70 MB.
 REMEMBERED = 1 << 21
 
+#: Stands between words that are encoded in one text, and how many these are.
+SEPARATOR, TOGETHER = "\0", 128
+
 RECORD = (
     "part int, start bigint, n_ids bigint, doc_ids array<bigint>, n_tokens array<bigint>, words binary, block_words binary"
 )
@@ -54,6 +57,8 @@ class WordEncoder:
         self.ignores_case = '"Lowercase"' in json.dumps(json.loads(tokenizer).get("normalizer"))
         special = [t["content"].encode() for t in json.loads(tokenizer).get("added_tokens") or []]
         self.special = [t.lower() for t in special if t.lower() != t.upper()] if self.ignores_case else []
+        separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self.separator = separator[0] if len(separator) == 1 else None
         self.forget()
 
     def forget(self) -> None:
@@ -61,16 +66,32 @@ class WordEncoder:
         self.hash, self.begin, self.length = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint32)
         self.table, self.used = np.zeros(1, np.uint32), 0
 
+    def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        length = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum())), length
+
+    def ids_of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words. Many words in one text take half the time of as many texts."""
+        if self.separator is not None:
+            between = f" {SEPARATOR} "
+            ids, _ = self.ids_of([between.join([*words[i : i + TOGETHER], ""]) for i in range(0, len(words), TOGETHER)])
+            ends = np.flatnonzero(ids == self.separator)
+            # More of them than words: the separator's id is also that of something in a word.
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return self.ids_of(words)
+
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode new words, given with their ascending hashes."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        length = np.fromiter(map(len, found), np.int64, len(found))
+        ids, length = self.ids_of_words(words)
         begin = np.cumsum(length) - length + self.used
         at = np.searchsorted(self.hash, hashes)
-        before, self.used = self.used, self.used + int(length.sum())
+        before, self.used = self.used, self.used + len(ids)
         if self.used > len(self.table):
             self.table = np.concatenate([self.table, np.zeros(self.used, np.uint32)])
-        self.table[before : self.used] = np.fromiter(chain.from_iterable(found), np.uint32, self.used - before)
+        self.table[before : self.used] = ids
         self.hash = np.insert(self.hash, at, hashes)
         self.begin, self.length = np.insert(self.begin, at, begin), np.insert(self.length, at, length)
 
@@ -163,7 +184,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 starts = ends[:-1] + r["start"].as_py() + r["before"].as_py()
                 yield pa.RecordBatch.from_arrays([r["doc_ids"].values, pa.array(starts), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], ["doc_id", "start", "ids"])
 
-    return records.join(offsets, "part").mapInArrow(run, "doc_id bigint, start bigint, ids array<int>")
+    # The records stay where they are: they hold the whole corpus, the offsets a number for each file.
+    return records.join(F.broadcast(offsets), "part").mapInArrow(run, "doc_id bigint, start bigint, ids array<int>")
 
 
 def checksum():
