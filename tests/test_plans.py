@@ -108,3 +108,15 @@ def test_favourites_take_no_window_over_users(spark, sf01):
     # sorted task; the favourites are aggregates instead.
     for build in (search.search_profile_at, search.most_searched_at, viewing.most_watched_at):
         assert "Window" not in operators(plan_text(build(spark, sf01)))
+
+
+def test_usage_of_unique_documents_shuffles_only_sums(spark):
+    # Made-up records, each document once.
+    views = spark.createDataFrame(
+        [("d1", "A", "CHANNEL", 5, None), ("d2", "A", "CHANNEL", 7, None), ("d3", "B", "SPORT", 1, None)],
+        "doc_id string, contract string, app_name string, total_duration bigint, log_date date",
+    )
+    usage = viewing.usage_by_type(views, unique=True)
+    assert sorted(usage.collect()) == sorted(viewing.usage_by_type(views).collect())
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_text(viewing.usage_by_type(views, unique=True), "simple"))
+    assert len(keys) == 1 and "doc_id" not in keys[0]

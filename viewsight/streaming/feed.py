@@ -89,7 +89,7 @@ def land_daily_json(
             documents = documents.join(recent.select("doc_id"), "doc_id", "left_anti")
         _write(documents, folder, "records", number)
         landed = _table(session, folder, "records", RECORDS).where(F.col("batch") == number)
-        usage_by_type(landed, config).write.mode("overwrite").parquet(f"{folder}/usage/batch={number}")
+        usage_by_type(landed, config, unique=True).write.mode("overwrite").parquet(f"{folder}/usage/batch={number}")
 
     schema = T.StructType([*JSON_VIEW_SCHEMA.fields, T.StructField(BROKEN_LINE, T.StringType())])
     reader = spark.readStream.schema(schema).option("columnNameOfCorruptRecord", BROKEN_LINE).option("recursiveFileLookup", "true")
