@@ -108,3 +108,36 @@ def test_texts_around_one_passage_are_not_paired(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
     assert st.similar_texts(docs, 5, 80).where("doc_id <> component_id").count() == 0
     assert sum(candidates) < 8000
+
+
+def test_rows_without_a_partner_leave_their_cell(spark):
+    rng = random.Random(3)
+    rows = []
+    for node in range(600):
+        n = rng.randrange(1, 60)
+        rows.append((rng.randrange(90), rng.randrange(n - -(-85 * n // 100) + 1), node, n))
+
+    def fit(a, b):
+        return 100 * min(a[3], b[3]) >= 85 * max(a[3], b[3]) and min(a[3] - a[1], b[3] - b[1]) >= st.needed_overlap(a[3], b[3], 85)
+
+    partners = {a[2] for a in rows for b in rows if a[0] == b[0] and a[2] != b[2] and fit(a, b)}
+    keys = spark.createDataFrame(rows, "cell long, place int, node long, n long")
+    left = [tuple(r) for r in st.with_partners(keys, 85).collect()]
+    assert partners <= {r[2] for r in left}
+    assert len(left) < len(rows) / 2
+    assert set(left) <= set(rows) and len(set(left)) == len(left)
+
+
+def test_texts_of_unlike_sizes_are_not_compared(spark, monkeypatch):
+    search, compared = st.candidate_pairs, []
+
+    def watched(rows, percent, leaders):
+        compared.append(rows.count())
+        return search(rows, percent, leaders)
+
+    monkeypatch.setattr(st, "candidate_pairs", watched)
+    common = " ".join(f"w{i}" for i in range(60))
+    texts = [common + "".join(f" own{i}x{k}" for k in range(40 * 2**i)) for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in st.similar_texts(docs).collect()} == {i: i for i in range(5)}
+    assert sum(compared) == 0

Similar texts: leave out rows that no text of their block can match

Symptom: op4_similar_texts shuffled 258 MB over 0.10 GB of documents but 1621 MB over 0.51 GB, a growth power of 1.14; CPU seconds had a power of 1.03.
Evidence: Rows in blocks of a shared shingle rose from 105 to 735 thousand for five times the documents, as more texts share a shingle by chance. Each of these rows then carried its count vector through two more shuffles.
Fix: Sort each block by set size once and keep only rows that have a text within reach, before blocks are compared or count vectors joined. The shingles are now shuffled once instead of twice.
Effect: at 0.6 GB of input CPU 1011 -> 688 s, shuffle 2.59 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.01 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 239 -> 168 MB; at 6 GB of input CPU 7391 -> 4330 s, shuffle 35.09 -> 16.72 GB, spill 7.04 -> 0.00 GB, read 38.75 -> 36.90 GB, longest task 46 -> 25 s, peak JVM execution memory of a task 919 -> 201 MB; with hot keys, at 0.6 GB of input CPU 546 -> 614 s, shuffle 0.45 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.97 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 118 -> 103 MB.

@@ -7,7 +7,8 @@ all pairs:
 1. Shingles are hashed into groups. The counts per group are a point, and the summed
    minima of two points bound the overlap of their sets from above.
 2. Documents meet only in blocks: those of one shingle among the rarest of each set. Sets
-   this similar always share one of them, so no link is lost.
+   this similar always share one of them, so no link is lost. A document leaves a block
+   where no other is of a fitting size, as most do that share a shingle by chance.
 3. In a block the points are packed into the leaves of an R-tree. Leaves, then points,
    whose bound is too low are passed over. So are pairs that could only link if they also
    shared a rarer shingle, as another block has those: texts around one common passage.
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -152,6 +153,21 @@ def needed_overlap(n_a, n_b, percent: int):
     return -(-percent * (n_a + n_b) // (100 + percent))
 
 
+def with_partners(keys: DataFrame, percent: int) -> DataFrame:
+    """The rows (cell, place, node, n) whose cell has another row that they might link with.
+
+    The place in a set tells how many shingles are left to share. With the set's size, that
+    bounds the size of the sets it can link with.
+    """
+    by_size = Window.partitionBy("cell").orderBy("n", "node")
+    left = F.col("n") - F.col("place")
+    # Size of the largest set that a row can link with; below its own size if there is none.
+    reach = F.floor(F.least(100 * F.col("n") / percent, (100 + percent) * left / percent - F.col("n")))
+    earlier = F.max("reach").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    met = keys.withColumn("reach", reach).withColumns({"next": F.lead("n").over(by_size), "earlier": earlier})
+    return met.where("next <= reach or n <= earlier").select(keys.columns)
+
+
 class Points:
     """Counts per group of many sets, compared at the resolution of the smaller set."""
 
@@ -362,7 +378,8 @@ def similar_texts(
     # One node for each distinct set.
     first = F.min(F.struct("doc_id", "n", "counts", "keys")).alias("first")
     nodes = stored(found.where("n > 0 and doc_id is not null").groupBy("node").agg(first).select("node", "first.*"), "nodes")
-    keys = nodes.select(F.posexplode("keys").alias("place", "cell"), "node")
+    keys = nodes.select(F.posexplode("keys").alias("place", "cell"), "node", "n")
+    keys = stored(with_partners(keys, percent).drop("n"), "keys")
     # Copies share many blocks; of blocks with the same members, that of the rarest shingle is enough.
     members = F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members")
     shared = keys.groupBy("cell").agg(F.count("*").alias("rows"), F.sum("place").alias("places"), members).where("rows > 1")
