@@ -110,3 +110,17 @@ def test_a_span_ends_before_the_same_moment_of_the_next_hour(spark):
         "midnight": (4, 3, dt.datetime(2024, 3, 30, 23, 50)),
         "later tie": (4, 2, at(4, 0)),
     }
+
+
+def test_visits_with_events_at_one_moment(spark):
+    at = lambda hour, minute: dt.datetime(2024, 6, 1, hour, minute)
+    events = [  # made-up events
+        ("e9", at(9, 50), "u", "tom", "enter"), ("e5", at(10, 20), "u", "tom", "enter"), ("e4", at(10, 20), "u", None, "quit"),
+        ("e3", at(10, 51), "u", "cat", None), ("e2", at(10, 51), "u", "cat", "enter"), ("e1", at(10, 51), "u", None, None),
+        ("e8", at(9, 0), None, "tom", "enter"),
+    ]
+    table = spark.createDataFrame(events * 2, "event_id string, event_time timestamp_ntz, user_id string, keyword string, action string")
+    assert sorted(map(tuple, J.search_sessions(table).collect())) == [
+        ("u", at(9, 50), at(10, 20), 3, 2, 1, 1),
+        ("u", at(10, 51), at(10, 51), 3, 1, 1, 0),
+    ]

@@ -14,7 +14,7 @@ import uuid
 
 import pytest
 
-from viewsight.plans import approx, customer, quality, search, viewing
+from viewsight.plans import approx, customer, journeys, quality, search, viewing
 
 CORE = {
     "viewing_profile": viewing.viewing_profile_at,
@@ -120,3 +120,12 @@ def test_usage_of_unique_documents_shuffles_only_sums(spark):
     assert sorted(usage.collect()) == sorted(viewing.usage_by_type(views).collect())
     keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_text(viewing.usage_by_type(views, unique=True), "simple"))
     assert len(keys) == 1 and "doc_id" not in keys[0]
+
+
+def test_visits_shuffle_whole_events_once(spark, sf01):
+    # Event ids are long and all different, and only needed to drop copies. The plan has two such
+    # shuffles, which are alike, so one of them runs.
+    plan = plan_text(journeys.search_sessions_at(spark, sf01))
+    shuffles = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: (.*?\))", plan)
+    whole = {re.sub(r"#\d+", "", f"{columns} {dealt}") for columns, dealt in shuffles if "event_id" in columns}
+    assert len(whole) == 1 and "(user_id, _hour" in whole.pop(), plan

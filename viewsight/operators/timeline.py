Search sessions: deal each user's events out by hour once

Symptom: search_sessions wrote 718 MB and read 840 MB of shuffle data for a search log of 0.05 GB.
Evidence: Events were shuffled once to drop copies and again for each lookup of an earlier event, with their long ids every time. Each lookup also sorted them twice.
Fix: Events are dealt out by user and hour first, so dropping copies and the first lookup need no further shuffle. Ids and event kinds are then left behind, hours are numbers instead of pairs, and each lookup sorts its rows once.
Effect: at 1 GB of input CPU 856 -> 773 s, shuffle 7.44 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.61 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 487 -> 403 MB; at 6 GB of input CPU 3556 -> 2530 s, shuffle 45.15 -> 22.77 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.67 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 923 -> 671 s, shuffle 6.89 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.60 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 520 -> 436 MB.

@@ -15,8 +15,19 @@ from pyspark.sql import functions as F
 
 
 def hour_of(time: str | Column) -> Column:
-    """The clock hour of a timestamp without time zone, whatever the session's zone."""
-    return F.struct(F.to_date(time).alias("day"), F.hour(time).alias("hour"))
+    """The clock hour of a timestamp without time zone, whatever the session's zone.
+
+    Hours are numbered from 1970 on. Rows without a time share the lowest number.
+    """
+    return F.coalesce(24 * F.unix_date(F.to_date(time)) + F.hour(time), F.lit(-(1 << 31)))
+
+
+def in_hours(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """The rows with their clock hour as ``_hour``, those of one key and hour in one partition.
+
+    Steps that group by both, ``last_known`` among them, then need no shuffle of the rows.
+    """
+    return rows.withColumn("_hour", hour_of(time)).repartition(key, "_hour")
 
 
 def last_known(
@@ -26,17 +37,21 @@ def last_known(
 
     Rows follow one another by ``time``, then by the columns in ``order``, which must tell rows
     of one moment apart where their order matters. With ``before``, a row's own value doesn't
-    count. Neither key nor time may be NULL.
+    count. Neither key nor time may be NULL. Rows of ``in_hours`` keep their ``_hour``.
     """
-    rows = rows.withColumn("_hour", hour_of(time)).withColumn("_value", value)
+    dealt = "_hour" in rows.columns
+    rows = (rows if dealt else in_hours(rows, key, time)).withColumn("_value", value)
     last = F.max(F.when(F.col("_value").isNotNull(), F.struct(time, *order, "_value")))["_value"]
     hours = rows.groupBy(key, "_hour").agg(last.alias("_last"))
     earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = hours.select(key, "_hour", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
     within = Window.partitionBy(key, "_hour").orderBy(time, *order)
     within = within.rowsBetween(Window.unboundedPreceding, -1 if before else 0)
-    return (
-        rows.join(carried, [key, "_hour"])
-        .withColumn(out, F.coalesce(F.last("_value", ignorenulls=True).over(within), "_carried"))
-        .drop("_hour", "_value", "_carried")
+    # Looked up before the join, which then needs no sort of its own.
+    found = (
+        rows.withColumn("_value", F.last("_value", ignorenulls=True).over(within))
+        .join(carried, [key, "_hour"])
+        .withColumn(out, F.coalesce("_value", "_carried"))
+        .drop("_value", "_carried")
     )
+    return found if dealt else found.drop("_hour")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewsight.config import DEFAULT, AnalysisConfig
 from viewsight.functions import columns as C
 from viewsight.operators.dedupe import drop_copies
-from viewsight.operators.timeline import hour_of, last_known
+from viewsight.operators.timeline import hour_of, in_hours, last_known
 from viewsight.plans.search import clean_search, dictionary_genre, in_periods, lookup_genre, with_normalized_keywords
 from viewsight.sources.readers import contract_users_at, keyword_dictionary_at, search_logs_at, zoned_timestamps
 
@@ -61,20 +61,23 @@ def search_sessions(searches: DataFrame) -> DataFrame:
     All events of a user count, whatever their kind. Per visit: first and last event, events,
     submitted searches with their distinct keywords, and closings of the search box.
     """
-    events = drop_copies(
-        searches.where("user_id is not null").select("event_id", "user_id", "event_time", "keyword", "action"), "event_id"
+    events = searches.where("user_id is not null").select("event_id", "user_id", "event_time", "keyword", "action")
+    events = drop_copies(in_hours(events, "user_id", "event_time"), "event_id")
+    searched = (F.col("action") == "enter") & F.col("keyword").isNotNull()
+    events = events.select(
+        "user_id", "event_time", "_hour", F.when(searched, F.col("keyword")).alias("searched"), (F.col("action") == "quit").alias("is_quit")
     )
-    events = last_known(events, "user_id", "event_time", F.col("event_time"), "_before", ["event_id"], before=True)
+    events = last_known(events, "user_id", "event_time", F.col("event_time"), "_before", before=True).drop("_hour")
     opens = F.col("_before").isNull() | (F.col("event_time") - F.col("_before") > F.expr(GAP))
     start = F.when(opens, F.col("event_time"))
-    visits = last_known(events, "user_id", "event_time", start, "session_start", ["event_id"])
-    searched = (F.col("action") == "enter") & F.col("keyword").isNotNull()
+    # Of events at one moment, the one that opens a visit has the earliest event before it.
+    visits = last_known(events, "user_id", "event_time", start, "session_start", ["_before"])
     return visits.groupBy("user_id", "session_start").agg(
         F.max("event_time").alias("session_end"),
         F.count("*").alias("n_events"),
-        F.count(F.when(searched, 1)).alias("n_searches"),
-        F.count_distinct(F.when(searched, F.col("keyword"))).alias("n_keywords"),
-        F.count(F.when(F.col("action") == "quit", 1)).alias("n_quits"),
+        F.count("searched").alias("n_searches"),
+        F.count_distinct("searched").alias("n_keywords"),
+        F.count_if("is_quit").alias("n_quits"),
     )
 
 
